@@ -1,0 +1,21 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may have; above this the join shuffles both sides.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
+
+    The size check counts at most ``limit + 1`` rows of the small side; a
+    larger side falls back to a shuffled join, so nothing unbounded is
+    broadcast.
+    """
+    fits = small.limit(limit + 1).count() <= limit
+    return big.join(F.broadcast(small) if fits else small, on, how)

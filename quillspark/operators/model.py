@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillspark.functions import compute_once
 from quillspark.functions.features import HASH_SEED, NUM_FEATURES, dot_with, squared_norm
 from quillspark.functions.text import CODE_POINT
 
@@ -111,12 +112,18 @@ def load_model(centres: DataFrame, model_id: str) -> CentreModel:
 
 
 def _centre_literal(centre: list[float]) -> Column:
-    return F.array(*[F.lit(float(x)) for x in centre])
+    # One SQL array of double literals (shortest round-trip text, "D"
+    # suffix): parsed once and folded to a constant by the optimizer.
+    return F.expr("array(" + ",".join(f"{float(x)!r}D" for x in centre) + ")")
 
 
-def distances(buckets: Column, model: CentreModel) -> Column:
-    """Array of squared Euclidean distances from a count vector to every centre."""
-    norm = squared_norm(buckets)
+def distances(buckets: Column, model: CentreModel, norm: Column | None = None) -> Column:
+    """Array of squared Euclidean distances from a count vector to every centre.
+
+    ||x - c||^2 = ||x||^2 - 2 x.c + ||c||^2; pass ``norm`` when ||x||^2 is
+    already a column, so it is not recomputed per centre.
+    """
+    norm = norm if norm is not None else squared_norm(buckets)
     return F.array(*[
         norm - 2.0 * dot_with(buckets, _centre_literal(c)) + F.lit(model.norms[j])
         for j, c in enumerate(model.centres)
@@ -132,6 +139,9 @@ def nearest(dist: Column) -> tuple[Column, Column]:
 def assign(df: DataFrame, buckets_col: str, model: CentreModel,
            cluster_col: str = "cluster", distance_col: str = "distance") -> DataFrame:
     """Add the nearest cluster and its squared distance to each row."""
-    with_d = df.withColumn("_dist", distances(F.col(buckets_col), model))
+    b = F.col(buckets_col)
+    with_norm = compute_once(df, {"_norm": squared_norm(b)})
+    with_d = compute_once(with_norm, {"_dist": distances(b, model, F.col("_norm"))})
     cluster, best = nearest(F.col("_dist"))
-    return with_d.withColumn(cluster_col, cluster).withColumn(distance_col, best).drop("_dist")
+    scored = compute_once(with_d, {cluster_col: cluster, distance_col: best})
+    return scored.drop("_norm", "_dist")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillspark.functions import compute_once
 from quillspark.functions import json as J
 
 # Order in which the collector wrote lines: batch, then file, then line.
@@ -21,25 +22,26 @@ def parse_archive(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``blank``, ``valid`` and typed post fields to archive lines.
 
     A line is valid when it is exactly one JSON object.  Fields are null when
-    missing, JSON null or of the wrong JSON type.
+    missing, JSON null or of the wrong JSON type.  The parse, the validity
+    check and the field extraction each run once per line.
     """
     value = F.col(value_col)
-    wrapped = lines.withColumn("_wrapped", J.wrapped_document(value))
+    wrapped = compute_once(lines, {"_wrapped": J.wrapped_document(value)})
     w = F.col("_wrapped")
-    valid = wrapped.withColumn("blank", J.is_blank(value)).withColumn(
-        "valid", J.is_single_object(value, w))
-    doc = F.when(F.col("valid"), J.document(w))
-    return valid.withColumn("doc", doc).drop("_wrapped").select(
-        "*",
-        J.json_long(F.col("doc"), "$.id").alias("id"),
-        J.json_string(F.col("doc"), "$.createdAt").alias("created_at"),
-        J.json_string(F.col("doc"), "$.text").alias("text"),
-        J.json_string(F.col("doc"), "$.lang").alias("lang"),
-        J.json_is_object(F.col("doc"), "$.user").alias("has_user"),
-        J.json_long(F.col("doc"), "$.user.id").alias("user_id"),
-        J.json_string(F.col("doc"), "$.user.name").alias("user_name"),
-        J.json_string(F.col("doc"), "$.user.lang").alias("user_lang"),
-    )
+    checked = compute_once(wrapped, {"blank": J.is_blank(value),
+                                     "valid": J.is_single_object(value, w)})
+    doc = compute_once(checked, {"doc": F.when(F.col("valid"), J.document(w))}).drop("_wrapped")
+    d = F.col("doc")
+    return compute_once(doc, {
+        "id": J.json_long(d, "$.id"),
+        "created_at": J.json_string(d, "$.createdAt"),
+        "text": J.json_string(d, "$.text"),
+        "lang": J.json_string(d, "$.lang"),
+        "has_user": J.json_is_object(d, "$.user"),
+        "user_id": J.json_long(d, "$.user.id"),
+        "user_name": J.json_string(d, "$.user.name"),
+        "user_lang": J.json_string(d, "$.user.lang"),
+    })
 
 
 def valid_posts(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,25 @@ RING_EVENTS = "ring_events"
 MODEL_CENTRES = "model_centres"
 CONSUMER_OFFSETS = "consumer_offsets"
 
+# Tables whose rows carry per-row work (parsing, featurizing); the rest are
+# small lookup tables.
+WORK_TABLES = {ARCHIVE_LINES, FEED_POSTS, TOPIC_RECORDS, KEYED_POSTS, KV_UPDATES, RING_EVENTS}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one row group is read by one task however large it
+    is.  Large inputs already split into many more partitions than cores, so
+    for them this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in WORK_TABLES else df
