@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from quillspark.functions import compute_once
 from quillspark.functions import json as J
+from quillspark.sources.files import cluster_sized_listing
 
 # Order in which the collector wrote lines: batch, then file, then line.
 ARCHIVE_ORDER = ["batch_id", "file_name", "line_no"]
@@ -92,15 +93,8 @@ def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = T.StructType([T.StructField("value", T.StringType()),
                            T.StructField("file_name", T.StringType())])
-    # Listing one folder per archive file is a Spark job; size it to the
-    # cluster rather than to the number of folders.
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
-    try:
+    with cluster_sized_listing(spark):
         files = spark.read.schema(schema).text(path, wholetext=True)
-    finally:
-        spark.conf.set(key, previous)
     parts = F.split(F.col("value"), "\n", -1)
     body = F.when(F.col("value").endswith("\n"),
                   F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
