@@ -412,3 +412,7 @@ SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INTEGER) AS rank
        posts / (SELECT sum(posts) FROM per_author) AS share
 FROM per_author ORDER BY posts DESC, user_id LIMIT 20
 """
+
+POST_TEXT_FROM_ARCHIVE_SQL = ARCHIVE_PARSED_SQL + """
+SELECT id, text FROM posts WHERE valid
+"""

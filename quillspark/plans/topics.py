@@ -123,13 +123,18 @@ def topic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("lag_records"), F.lit(0)).cast("bigint").alias("lag_records"))
 
 
-def group_start_positions(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    """Where a group resumes in every partition of the topics it has committed."""
+def group_start_positions(spark: SparkSession, data_dir: str, group: str,
+                          all_topics: bool = False) -> DataFrame:
+    """Where a group resumes in every partition.
+
+    Covers the topics the group has committed (or every topic with
+    ``all_topics``); a partition without a usable commit starts at its
+    earliest record.
+    """
     recs = records(spark, data_dir)
     offsets = read_table(spark, data_dir, CONSUMER_OFFSETS).where(F.col("group_id") == group)
     bounds = partition_bounds(recs)
-    topics = offsets.select("topic").distinct()
-    parts = bounds.join(topics, "topic", "left_semi")
+    parts = bounds if all_topics else bounds.join(offsets.select("topic").distinct(), "topic", "left_semi")
     joined = parts.join(offsets.select("topic", "partition", "committed_offset"),
                         ["topic", "partition"], "left")
     in_range = F.col("committed_offset").isNotNull() & (F.col("committed_offset") <= F.col("end_offset"))

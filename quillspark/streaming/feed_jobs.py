@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.json import row_to_json, struct_to_json
+from quillspark.plans.feed import batch_row_order
 from quillspark.operators.model import CentreModel, assign
 from quillspark.operators.ranking import top_per_group
 from quillspark.session import fresh_dir
@@ -63,7 +64,7 @@ def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10,
     work = fresh_dir(spark, "feed-preview")
 
     def preview(batch: DataFrame, epoch: int) -> None:
-        shown = top_per_group(batch, ["batch_id"], [F.col("id").asc()], n).select(
+        shown = top_per_group(batch, ["batch_id"], batch_row_order(), n).select(
             "batch_id", "rank", "id", "text")
         for row in shown.limit(n).collect():
             log.info("batch %s #%s: %s", row["batch_id"], row["rank"], row["text"])
@@ -132,18 +133,23 @@ def collect_bounded(stream: DataFrame, archive: str, checkpoint: str, n: int,
         # One row per feed batch in this trigger: a small table.
         sizes = sorted((r["batch_id"], r["c"]) for r in
                        batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("c")).collect())
-        chosen = []
+        if not sizes:
+            return
+        first = sizes[0][0]
+        total = sum(c for b, c in kept.items() if b < first)
+        last_kept = None
         for batch_id, rows in sizes:
-            total = sum(c for b, c in kept.items() if b < batch_id)
-            if total <= n:
-                chosen.append(batch_id)
-                kept[batch_id] = rows
-            else:
-                done.set()
-        if chosen:
-            write_archive_batches(_json_lines(batch.where(F.col("batch_id").isin(chosen))), archive, epoch)
-        if sum(kept.values()) > n:
-            done.set()
+            if total > n:
+                break
+            kept[batch_id] = rows
+            total += rows
+            last_kept = batch_id
+        if last_kept is not None:
+            # Kept batches form a prefix of this trigger's batches.
+            chosen = batch.where(F.col("batch_id") <= last_kept)
+            write_archive_batches(_json_lines(chosen), archive, epoch)
+        if total > n:
+            done.set()   # only after this trigger's output is complete
 
     query = start(stream.writeStream.foreachBatch(collect), checkpoint, trigger)
     done.run_until_set(query)
@@ -315,3 +321,20 @@ def topic_stream_sink(spark: SparkSession, data_dir: str, topic: str = "tweets",
 
 
 __all__ = ["Window"]
+
+
+# Reference SQL (DuckDB dialect) for stream jobs whose result is a plain table.
+FEED_STREAM_SOURCE_SQL = """
+SELECT id, created_at, text, lang, "user", hashtags, in_reply_to_id, retweet_of_id, batch_id, arrived_at
+FROM feed_posts
+"""
+
+RUNNING_LANGUAGE_COUNTS_SQL = "SELECT lang, count(*) AS posts FROM feed_posts GROUP BY lang"
+
+STREAM_BATCH_PREVIEW_SQL = """
+SELECT batch_id, rank, id, text FROM (
+  SELECT batch_id, id, text, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY id, text NULLS FIRST, created_at) AS INTEGER) AS rank
+  FROM feed_posts) WHERE rank <= 10
+"""
+
+POST_TEXT_STREAM_SQL = "SELECT id, text FROM feed_posts"

@@ -112,3 +112,29 @@ def kv_updates_stream_upsert(spark: SparkSession, data_dir: str, source_path: st
 
     run_to_end(stream.writeStream.foreachBatch(merge), f"{table.root}/_checkpoint")
     return table.scan()
+
+
+# Reference SQL (DuckDB dialect): the late-row rule stated per feed batch.
+WINDOWED_LANGUAGE_COUNTS_SQL = """
+WITH b AS (SELECT batch_id, max(created_at) AS mx FROM feed_posts GROUP BY 1),
+w AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+      FROM b)
+SELECT make_timestamp(CAST(floor(epoch_us(created_at) / 3600000000) * 3600000000 AS BIGINT)) AS window_start,
+       lang, count(*) AS posts
+FROM feed_posts f JOIN w USING (batch_id)
+WHERE w.w IS NULL OR f.created_at > w.w - INTERVAL 2 HOUR
+GROUP BY ALL
+"""
+
+KV_UPDATES_STREAM_UPSERT_SQL = """
+WITH winners AS (
+  SELECT key, value FROM (
+    SELECT key, value, row_number() OVER (
+      PARTITION BY key ORDER BY version DESC, value IS NOT NULL DESC, value DESC) AS rn
+    FROM kv_updates) WHERE rn = 1
+)
+SELECT key, value FROM kv_store WHERE key NOT IN (SELECT key FROM winners)
+UNION ALL SELECT key, value FROM winners
+"""
+
+STREAM_DEDUPE_FIRST_BATCH_SQL = "SELECT id, min(batch_id) AS batch_id FROM feed_posts GROUP BY id"
