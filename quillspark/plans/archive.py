@@ -195,9 +195,10 @@ def explore_archive_report(spark: SparkSession, data_dir: str, k: int = 1000,
             log.info("unparsable line %s:%s", row["file_name"], row["line_no"])
     log.info("schema: %s", inferred_schema(lines))
     cached_view_sql(spark, data_dir, "SELECT 1")
-    for row in spark.sql(f"SELECT user.lang, user.name, text FROM {POSTS_VIEW} "
-                         f"ORDER BY file_name, line_no LIMIT {int(preview)}").collect():
-        log.debug("%s", row)
+    if log.isEnabledFor(logging.DEBUG):
+        for row in spark.sql(f"SELECT user.lang, user.name, text FROM {POSTS_VIEW} "
+                             f"ORDER BY file_name, line_no LIMIT {int(preview)}").collect():
+            log.debug("%s", row)
     return explore.top_languages(parse_archive(lines), k).select("lang", "cnt")
 
 
