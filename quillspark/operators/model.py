@@ -137,11 +137,19 @@ def nearest(dist: Column) -> tuple[Column, Column]:
 
 
 def assign(df: DataFrame, buckets_col: str, model: CentreModel,
-           cluster_col: str = "cluster", distance_col: str = "distance") -> DataFrame:
-    """Add the nearest cluster and its squared distance to each row."""
+           cluster_col: str = "cluster", distance_col: str = "distance",
+           norm_col: str | None = None) -> DataFrame:
+    """Add the nearest cluster and its squared distance to each row.
+
+    Each expensive column (the vector's squared norm, the distance array) is
+    evaluated once per row.  Pass ``norm_col`` to reuse a norm column that
+    is already there.
+    """
     b = F.col(buckets_col)
-    with_norm = compute_once(df, {"_norm": squared_norm(b)})
-    with_d = compute_once(with_norm, {"_dist": distances(b, model, F.col("_norm"))})
+    if norm_col is None:
+        df = compute_once(df, {"_norm": squared_norm(b)})
+    norm = F.col(norm_col or "_norm")
+    with_d = compute_once(df, {"_dist": distances(b, model, norm)})
     cluster, best = nearest(F.col("_dist"))
-    scored = compute_once(with_d, {cluster_col: cluster, distance_col: best})
-    return scored.drop("_norm", "_dist")
+    scored = compute_once(with_d, {cluster_col: cluster, distance_col: best}).drop("_dist")
+    return scored if norm_col else scored.drop("_norm")

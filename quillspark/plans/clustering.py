@@ -237,12 +237,13 @@ def kmeans_from_given_centres(spark: SparkSession, data_dir: str, model_id: str
                               max_rounds: int = 100) -> DataFrame:
     """Lloyd rounds from a saved model until assignments settle or max_rounds."""
     model = saved_model(spark, data_dir, model_id)
-    vectors = _persisted_archive_vectors(spark, data_dir, model)
+    vectors = with_buckets(archive_text_rows(spark, data_dir), "text", model).select("buckets")
+    long = KM.LongVectors(vectors, "buckets")
     try:
-        used, final, rounds = KM.iterate_from(vectors, "buckets", model, max_rounds)
-        posts, cost = KM.cluster_summary(vectors, "buckets", used, final)
+        used, final, rounds = KM.iterate_from(long, model, max_rounds)
+        posts, cost = KM.cluster_summary(long, used, final)
     finally:
-        vectors.unpersist()
+        long.unpersist()
     schema = T.StructType(CENTRES_SCHEMA.fields + [
         T.StructField("cost", T.DoubleType()), T.StructField("rounds", T.IntegerType())])
     rows = [(j, posts[j], final.centres[j], cost[j], rounds) for j in range(final.k)]
@@ -260,8 +261,12 @@ def train_model(spark: SparkSession, vectors: DataFrame, k: int = TRAIN_K,
     """
     centres, _ = KM.train_kmeans(vectors, "buckets", k, max_iter, seed, num_features)
     start = CentreModel(centres, model_id, num_features, unit, HASH_SEED)
-    used, final, _ = KM.iterate_from(vectors, "buckets", start, max_iter)
-    posts, _ = KM.cluster_summary(vectors, "buckets", final, final)
+    long = KM.LongVectors(vectors, "buckets")
+    try:
+        _, final, _ = KM.iterate_from(long, start, max_iter)
+        posts, _ = KM.cluster_summary(long, final, final)
+    finally:
+        long.unpersist()
     return final, posts
 
 
