@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillspark.functions import json as J
 from quillspark.functions.text import bracketed
 from quillspark.operators import explore
 from quillspark.session import fresh_dir

@@ -14,7 +14,7 @@ from quillspark.functions.features import HASH_SEED, NUM_FEATURES, bucket_array
 from quillspark.functions.text import CODE_POINT
 from quillspark.operators import clustering as KM
 from quillspark.operators.model import (
-    MODEL_SCHEMA, SAVE_MODES, CentreModel, ModelError, assign, load_model, validate_centres)
+    MODEL_SCHEMA, SAVE_MODES, CentreModel, ModelError, assign, load_model)
 from quillspark.operators.ranking import ranked_top, top_per_group
 from quillspark.session import fresh_dir
 from quillspark.sources.archive import ARCHIVE_ORDER, earliest_copy_per_id, posts_with_text
@@ -311,5 +311,3 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, k_from: int = 2, k_to:
                            T.StructField("cost", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
-
-__all__ = ["validate_centres"]

@@ -14,7 +14,7 @@ from quillspark.functions import compute_once
 from quillspark.functions import json as J
 from quillspark.functions.text import decode_utf8, is_valid_utf8
 from quillspark.operators.joins import join_small
-from quillspark.session import fresh_dir
+from quillspark.session import fresh_dir, ship_package
 from quillspark.sources.topics import envelope
 from quillspark.tables import CONSUMER_OFFSETS, TOPIC_RECORDS, read_table
 
@@ -173,6 +173,7 @@ def _indent_json(values: pd.Series) -> pd.Series:
 
 def indented(text_col, valid_col):
     """Indented JSON of valid payloads (key order kept); null otherwise."""
+    ship_package(SparkSession.getActiveSession())
     return F.when(valid_col, _indent_json(F.when(valid_col, text_col)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quillspark.operators.joins import join_small
-from quillspark.session import fresh_dir
+from quillspark.session import fresh_dir, ship_package
 from quillspark.streaming.feed_jobs import feed_stream
 from quillspark.streaming.replay import land_rows_in_order
 from quillspark.streaming.runner import read_epochs, run_to_end, write_epoch
@@ -32,6 +32,7 @@ def _first_arrival(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 def dedupe_first_arrival(stream: DataFrame) -> DataFrame:
     """Each post id once, at its first arrival; seen ids live in checkpointed state."""
+    ship_package(stream.sparkSession)
     return stream.select("id", "batch_id", "created_at", "text").groupBy("id").applyInPandasWithState(
         _first_arrival, DEDUPE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
