@@ -128,6 +128,25 @@ def keyed_stream_upsert_batch_keys(spark: SparkSession, data_dir: str, cap: int
                        row_to_json(FEED_COLUMNS).alias("tweet_text"))
 
 
+def feed_arrival_latency(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600,
+                         accuracy: int = 10000) -> DataFrame:
+    """Per UTC arrival day: posts, median and 90th-percentile delay from
+    creation to arrival (whole seconds), and posts arriving over an hour late.
+
+    Watches the collector's lag; quantiles merge map-side with rank error
+    1/accuracy.
+    """
+    micros = F.unix_micros("arrived_at") - F.unix_micros("created_at")
+    rows = feed(spark, data_dir).select(F.to_date("arrived_at").alias("day"),
+                                        F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"), q.alias("q"),
+        F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late_posts")).select(
+        "day", "posts", F.col("q")[0].alias("p50_delay_seconds"),
+        F.col("q")[1].alias("p90_delay_seconds"), "late_posts")
+
+
 # Reference SQL (DuckDB dialect) for the feed jobs.
 EMPTY_AND_SHORT_POSTS_SQL = """
 SELECT lang, count(*) AS rows, count(*) FILTER (WHERE text IS NULL) AS null_text,

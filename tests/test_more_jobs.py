@@ -223,3 +223,18 @@ def test_kmeans_from_given_centres(spark, sf_small):
     for j in range(len(current)):
         assert got[j]["posts"] == (prev == j).sum()
         assert np.allclose(got[j]["center"], current[j], atol=1e-9)
+
+
+def test_feed_arrival_latency(spark, sf_small):
+    got = {r["day"]: r for r in FD.feed_arrival_latency(spark, sf_small).collect()}
+    delays = {}
+    for r in read_table(spark, sf_small, FEED_POSTS).collect():
+        d = r["arrived_at"] - r["created_at"]
+        delays.setdefault(r["arrived_at"].date(), []).append(d.days * 86400 + d.seconds)
+    assert set(got) == set(delays)
+    for day, ds in delays.items():
+        ds = np.array(ds)
+        assert got[day]["posts"] == len(ds) and got[day]["late_posts"] == (ds > 3600).sum()
+        for q, col in ((0.5, "p50_delay_seconds"), (0.9, "p90_delay_seconds")):
+            v = got[day][col]
+            assert (ds <= v).sum() >= (q - 0.01) * len(ds) and (ds >= v).sum() >= (1 - q - 0.01) * len(ds)
