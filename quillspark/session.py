@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Per-batch archives hold many small files; a 1 MB estimated open cost
+    # packs them into fewer read tasks.  Large files are split by size alone.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
     # Streaming state (seen post ids, running counts) grows with the stream;
     # RocksDB keeps it off the JVM heap and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":
