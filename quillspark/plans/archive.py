@@ -27,6 +27,11 @@ LANGUAGE_COUNT_SQL = (
     "GROUP BY user.lang ORDER BY cnt DESC LIMIT 1000")
 
 
+def utc_date(ts):
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ARCHIVE_LINES)
 
@@ -248,18 +253,20 @@ def validate_archive_lines(spark: SparkSession, data_dir: str,
     return checked.select("file_name", "line_no", "status")
 
 
-# Collector time stamps such as "Nov 3, 2026 4:05:11 PM", read as UTC.
-CREATED_AT_FORMAT = "MMM d, yyyy h:mm:ss a"
+# Collector time stamps such as "Nov 3, 2026 4:05:11 PM", read as UTC: an
+# explicit "+0000" is appended so the session time zone plays no part.
+CREATED_AT_FORMAT = "MMM d, yyyy h:mm:ss a Z"
 
 
 def late_posts_report(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600) -> DataFrame:
     """Per landing day: lines, late lines, the largest delay, early landings."""
     p = parsed_archive(spark, data_dir).where(F.col("valid"))
-    created = F.try_to_timestamp(F.col("created_at"), F.lit(CREATED_AT_FORMAT))
+    created = F.try_to_timestamp(F.concat(F.col("created_at"), F.lit(" +0000")),
+                                 F.lit(CREATED_AT_FORMAT))
     rows = p.select("landed_at", created.alias("created")).where(F.col("created").isNotNull())
     micros = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("created"))
     delay = F.floor(micros / F.lit(1_000_000)).cast("bigint")
-    rows = rows.select(F.to_date("landed_at").alias("day"), delay.alias("delay"))
+    rows = rows.select(utc_date(F.col("landed_at")).alias("day"), delay.alias("delay"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late"),

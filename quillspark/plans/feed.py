@@ -137,7 +137,8 @@ def feed_arrival_latency(spark: SparkSession, data_dir: str, late_after_seconds:
     1/accuracy.
     """
     micros = F.unix_micros("arrived_at") - F.unix_micros("created_at")
-    rows = feed(spark, data_dir).select(F.to_date("arrived_at").alias("day"),
+    from quillspark.plans.archive import utc_date
+    rows = feed(spark, data_dir).select(utc_date(F.col("arrived_at")).alias("day"),
                                         F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
     return rows.groupBy("day").agg(

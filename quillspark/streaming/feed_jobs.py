@@ -336,3 +336,36 @@ SELECT batch_id, rank, id, text FROM (
 """
 
 POST_TEXT_STREAM_SQL = "SELECT id, text FROM feed_posts"
+
+
+ARCHIVE_LINE_SCHEMA = "file_name string, line_no bigint, value string, batch_id bigint, landed_at timestamp"
+
+
+def archive_row_count_stream(spark: SparkSession, data_dir: str, source_path: str | None = None) -> DataFrame:
+    """Lines per collector batch counted as the archive streams in, plus the total.
+
+    Each micro-batch's line count is also published as an observed metric
+    (``archive_lines``) in the query's progress.  The result has one row per
+    batch id and a null-batch row with the total, as the batch job does.
+    """
+    from quillspark.tables import ARCHIVE_LINES
+    work = fresh_dir(spark, "archive-count")
+    source = source_path
+    if source is None:
+        source = fresh_dir(spark, "archive-landing")
+        land_batches(read_table(spark, data_dir, ARCHIVE_LINES), source, "batch_id", 4)
+    stream = (spark.readStream.schema(ARCHIVE_LINE_SCHEMA).option("maxFilesPerTrigger", 1)
+              .parquet(source).observe("archive_lines", F.count(F.lit(1)).alias("rows")))
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), f"{work}/counts", epoch)
+
+    query = start(stream.writeStream.foreachBatch(count), f"{work}/_checkpoint")
+    query.awaitTermination()
+    for progress in query.recentProgress:
+        log.info("micro-batch %s: %s", progress["batchId"], progress.get("observedMetrics"))
+    per_batch = read_epochs(spark, f"{work}/counts").groupBy("batch_id").agg(
+        F.sum("rows").cast("bigint").alias("rows"))
+    total = per_batch.agg(F.lit(None).cast("bigint").alias("batch_id"),
+                          F.sum("rows").cast("bigint").alias("rows"))
+    return per_batch.unionByName(total)

@@ -144,3 +144,8 @@ def test_micro_batch_apply_covers_every_row(spark, sf_small):
         got[r["lang"]] = got.get(r["lang"], 0) + r["posts"]
     want = {r["lang"]: r["posts"] for r in FJ.running_language_counts_stream(spark, sf_small).collect()}
     assert got == want
+
+
+def test_archive_row_count_stream_equals_batch_form(spark, sf_small):
+    from quillspark.plans import archive as A
+    assert_same_rows(FJ.archive_row_count_stream(spark, sf_small), A.ARCHIVE_ROW_COUNT_SQL, sf_small)
