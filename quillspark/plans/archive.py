@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 # The view name the explore report registers the parsed archive under.
 POSTS_VIEW = "tweetTable"
 
-# The report's per-language query, as the original exploration wrote it.
+# The report's per-language query over the registered view.
 LANGUAGE_COUNT_SQL = (
     "SELECT user.lang AS lang, COUNT(*) AS cnt FROM {view} "
     "GROUP BY user.lang ORDER BY cnt DESC LIMIT 1000")

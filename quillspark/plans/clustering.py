@@ -23,7 +23,7 @@ from quillspark.tables import ARCHIVE_LINES, FEED_POSTS, MODEL_CENTRES, read_tab
 log = logging.getLogger(__name__)
 
 DEFAULT_MODEL = "bigram-k10-a"
-# Training settings of the original job: ten clusters, at most 100 rounds.
+# Default training settings: ten clusters, at most 100 rounds.
 TRAIN_K = 10
 TRAIN_MAX_ITER = 100
 

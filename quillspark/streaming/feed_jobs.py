@@ -259,7 +259,7 @@ def store_stream_in_keyed_table(spark: SparkSession, data_dir: str, source_path:
 
 def keyed_stream_upsert_batch_keys(spark: SparkSession, data_dir: str, cap: int = 50,
                                    source_path: str | None = None, root: str | None = None) -> DataFrame:
-    """The original keyed store: the first ``cap`` rows of a batch share the batch's key.
+    """The per-batch keyed store: the first ``cap`` rows of a batch share the batch's key.
 
     Rows are written in id order, so the last of them is what the table keeps.
     """
