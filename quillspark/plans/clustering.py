@@ -136,7 +136,8 @@ def cluster_sizes(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MO
     counts = assigned_archive(spark, data_dir, model).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("posts"))
     sizes = _cluster_ids(spark, model).join(counts, "cluster", "left").fillna(0, ["posts"])
-    total = counts.agg(F.sum("posts")).scalar()
+    # One row per cluster: the total is a window over k rows.
+    total = F.sum("posts").over(Window.partitionBy())
     return sizes.select("cluster", "posts",
                         F.coalesce(F.col("posts") / total, F.lit(0.0)).alias("share"))
 
@@ -202,9 +203,10 @@ def cluster_drift_feed_vs_archive(spark: SparkSession, data_dir: str,
     zeros = _cluster_ids(spark, model).select("cluster", F.lit(0).alias("a"), F.lit(0).alias("f"))
     counts = archive_side.unionByName(feed_side).unionByName(zeros).groupBy("cluster").agg(
         F.sum("a").alias("a"), F.sum("f").alias("f"))
-    totals = counts.agg(F.sum("a").alias("ta"), F.sum("f").alias("tf"))
-    a_share = F.coalesce(F.col("a") / totals.select("ta").scalar(), F.lit(0.0))
-    f_share = F.coalesce(F.col("f") / totals.select("tf").scalar(), F.lit(0.0))
+    # One row per cluster: side totals are windows over k rows.
+    everything = Window.partitionBy()
+    a_share = F.coalesce(F.col("a") / F.sum("a").over(everything), F.lit(0.0))
+    f_share = F.coalesce(F.col("f") / F.sum("f").over(everything), F.lit(0.0))
     return counts.select("cluster", a_share.alias("archive_share"), f_share.alias("feed_share"),
                          (f_share - a_share).alias("drift"))
 
