@@ -238,3 +238,50 @@ def test_feed_arrival_latency(spark, sf_small):
         for q, col in ((0.5, "p50_delay_seconds"), (0.9, "p90_delay_seconds")):
             v = got[day][col]
             assert (ds <= v).sum() >= (q - 0.01) * len(ds) and (ds >= v).sum() >= (1 - q - 0.01) * len(ds)
+
+
+def test_topic_stream_decode_matches_python_decoding(spark, sf_small, odd_dir):
+    for d in (sf_small, odd_dir):
+        raw = {(r["topic"], r["partition"], r["offset"]): r
+               for r in read_table(spark, d, "topic_records").collect()}
+        got = TJ.topic_stream_decode(spark, d).collect()
+        assert sorted((r["topic"], r["partition"], r["offset"]) for r in got) == sorted(raw)
+        for r in got:
+            src = raw[(r["topic"], r["partition"], r["offset"])]
+            for col in ("key", "value"):
+                b = src[col]
+                if b is None:
+                    assert r[col] is None
+                else:
+                    want = bytes(b).decode("utf-8", errors="replace")
+                    assert r[col].replace("�", "") == want.replace("�", "")
+
+
+def test_bucket_document_frequency_matches_brute_force(spark, sf_small):
+    from quillspark.plans.clustering import archive_distinct_posts
+    posts = archive_distinct_posts(spark, sf_small).collect()
+    want: dict = {}
+    for p in posts:
+        counts: dict = {}
+        for g in brute.bigrams(p["text"]) if p["text"] else []:
+            b = brute.bucket(g)
+            counts[b] = counts.get(b, 0) + 1
+        for b, n in counts.items():
+            posts_n, terms_n = want.get(b, (0, 0))
+            want[b] = (posts_n + 1, terms_n + n)
+    got = {r["bucket"]: (r["posts"], r["terms"]) for r in FT.bucket_document_frequency(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_cost_by_k(spark, sf_tiny):
+    rows = C.kmeans_cost_by_k(spark, sf_tiny, max_iter=20).orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(2, 11))
+    assert all(1 <= r["centres"] <= r["k"] and r["cost"] >= 0 for r in rows)
+
+
+def test_collect_train_score(spark, sf_tiny):
+    from quillspark.plans.pipeline import collect_train_score
+    got = collect_train_score(spark, sf_tiny, n=100, max_iter=20).collect()
+    feed = [r for r in read_table(spark, sf_tiny, FEED_POSTS).collect() if r["text"] is not None]
+    assert sorted(r["id"] for r in got) == sorted(r["id"] for r in feed)
+    assert all(0 <= r["cluster"] < 10 and r["distance"] >= 0 for r in got)
