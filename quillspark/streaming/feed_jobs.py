@@ -118,37 +118,36 @@ def collect_bounded(stream: DataFrame, archive: str, checkpoint: str, n: int,
     """Append whole batches to the archive until the running total passes n, then stop.
 
     A batch is kept when the rows of earlier kept batches number at most n.
-    The per-batch counts already archived are read once at start, so a
-    restart continues the total instead of recounting.
+    Each micro-batch records how many rows it kept in a ledger (one row per
+    micro-batch, rewritten on replay), so the running total survives a
+    restart and a replayed micro-batch is not counted twice.
     """
     spark = stream.sparkSession
-    kept: dict[int, int] = {}
-    existing = read_epochs(spark, archive, "text", "value string, epoch int, batch_id bigint")
+    ledger_dir = f"{archive}_ledger"
+    ledger: dict[int, int] = {}
+    existing = read_epochs(spark, ledger_dir)
     if existing is not None:
-        kept.update({r["batch_id"]: r["c"] for r in
-                     existing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("c")).collect()})
+        ledger.update({r["epoch"]: r["rows"] for r in existing.select("epoch", "rows").collect()})
     done = StopAfter()
 
     def collect(batch: DataFrame, epoch: int) -> None:
+        total = sum(rows for e, rows in ledger.items() if e < epoch)
         # One row per feed batch in this trigger: a small table.
         sizes = sorted((r["batch_id"], r["c"]) for r in
                        batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("c")).collect())
-        if not sizes:
-            return
-        first = sizes[0][0]
-        total = sum(c for b, c in kept.items() if b < first)
-        last_kept = None
+        kept_rows, last_kept = 0, None
         for batch_id, rows in sizes:
-            if total > n:
+            if total + kept_rows > n:
                 break
-            kept[batch_id] = rows
-            total += rows
+            kept_rows += rows
             last_kept = batch_id
         if last_kept is not None:
             # Kept batches form a prefix of this trigger's batches.
             chosen = batch.where(F.col("batch_id") <= last_kept)
             write_archive_batches(_json_lines(chosen), archive, epoch)
-        if total > n:
+        write_epoch(spark.createDataFrame([(kept_rows,)], "rows long"), ledger_dir, epoch)
+        ledger[epoch] = kept_rows
+        if total + kept_rows > n or (sizes and last_kept != sizes[-1][0]):
             done.set()   # only after this trigger's output is complete
 
     query = start(stream.writeStream.foreachBatch(collect), checkpoint, trigger)

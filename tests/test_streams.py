@@ -149,3 +149,19 @@ def test_micro_batch_apply_covers_every_row(spark, sf_small):
 def test_archive_row_count_stream_equals_batch_form(spark, sf_small):
     from quillspark.plans import archive as A
     assert_same_rows(FJ.archive_row_count_stream(spark, sf_small), A.ARCHIVE_ROW_COUNT_SQL, sf_small)
+
+
+def test_collect_resumes_without_recounting(spark, sf_small, scratch):
+    n = 300
+    feed = read_table(spark, sf_small, FEED_POSTS)
+    source = f"{scratch}/feed"
+    cut = feed.agg(F.percentile_approx("batch_id", 0.1)).first()[0]
+    land_batches(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    FJ.collect_stream_to_archive(spark, sf_small, n=n, source_path=source, out=f"{scratch}/out")
+    land_batches(feed.where(F.col("batch_id") > cut), source, groups=3)
+    resumed = FJ.collect_stream_to_archive(spark, sf_small, n=n, source_path=source, out=f"{scratch}/out")
+    kept = {r["batch_id"]: r["rows"] for r in FD.bounded_collect(spark, sf_small, n).where("kept").collect()}
+    got = {}
+    for r in resumed.collect():
+        got[r["batch_id"]] = got.get(r["batch_id"], 0) + 1
+    assert got == kept
