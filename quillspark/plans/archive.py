@@ -19,7 +19,7 @@ from quillspark.tables import ARCHIVE_LINES, read_table
 log = logging.getLogger(__name__)
 
 # The view name the explore report registers the parsed archive under.
-POSTS_VIEW = "tweetTable"
+POSTS_VIEW = "posts"
 
 # The report's per-language query over the registered view.
 LANGUAGE_COUNT_SQL = (

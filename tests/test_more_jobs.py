@@ -152,7 +152,7 @@ def test_replay_reports_rejects(spark, odd_dir):
 def test_schema_report_and_view(spark, sf_small):
     paths = {r["path"]: r["type"] for r in A.archive_schema_report(spark, sf_small).collect()}
     assert paths["text"] == "STRING" and paths["user.lang"] == "STRING" and paths["id"] == "BIGINT"
-    out = A.cached_view_sql(spark, sf_small, "SELECT count(*) AS n FROM tweetTable WHERE user.lang = 'en'")
+    out = A.cached_view_sql(spark, sf_small, "SELECT count(*) AS n FROM posts WHERE user.lang = 'en'")
     assert out.first()["n"] > 0
 
 
