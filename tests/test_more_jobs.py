@@ -285,3 +285,19 @@ def test_collect_train_score(spark, sf_tiny):
     feed = [r for r in read_table(spark, sf_tiny, FEED_POSTS).collect() if r["text"] is not None]
     assert sorted(r["id"] for r in got) == sorted(r["id"] for r in feed)
     assert all(0 <= r["cluster"] < 10 and r["distance"] >= 0 for r in got)
+
+
+def test_cluster_bucket_profile(spark, sf_small):
+    centres, _ = _brute(sf_small)
+    got = FT.cluster_bucket_profile(spark, sf_small, n=5).collect()
+    freq = {r["bucket"]: r["posts"] for r in FT.bucket_document_frequency(spark, sf_small).collect()}
+    from quillspark.plans.clustering import archive_distinct_posts
+    n_posts = archive_distinct_posts(spark, sf_small).count()
+    for j, c in enumerate(centres):
+        order = sorted((b for b in range(len(c)) if c[b] > 0), key=lambda b: (-c[b], b))[:5]
+        rows = sorted((r for r in got if r["cluster"] == j), key=lambda r: r["rank"])
+        assert [r["bucket"] for r in rows] == order
+        for r in rows:
+            assert r["weight"] == pytest.approx(c[r["bucket"]])
+            assert r["weight_share"] == pytest.approx(c[r["bucket"]] / c[c > 0].sum())
+            assert r["post_share"] == pytest.approx(freq.get(r["bucket"], 0) / n_posts)
