@@ -287,9 +287,12 @@ def train_text_clusters(spark: SparkSession, data_dir: str, k: int = TRAIN_K,
         vectors.unpersist()
     target = path or fresh_dir(spark, "trained-model")
     save_model(spark, model, target, mode)
-    sample = assigned_archive(spark, data_dir, model).select("cluster", "text", *ARCHIVE_ORDER)
-    for row in ranked_top(sample, [F.col(c).asc() for c in ARCHIVE_ORDER], examples).collect():
-        log.info("cluster %s: %s", row["cluster"], row["text"])
+    # Example texts per cluster: the posts with the smallest ids, at most
+    # ``examples`` per cluster (k x examples rows reach the driver).
+    scored = assigned_archive(spark, data_dir, model, distinct=True)
+    for row in top_per_group(scored, ["cluster"], [F.col("id").asc()], examples).select(
+            "cluster", "rank", "text").orderBy("cluster", "rank").collect():
+        log.info("cluster %s example %s: %s", row["cluster"], row["rank"], row["text"])
     schema = T.StructType([T.StructField("cluster", T.IntegerType()),
                            T.StructField("center", T.ArrayType(T.DoubleType())),
                            T.StructField("size", T.LongType())])
