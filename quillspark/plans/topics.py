@@ -173,7 +173,9 @@ def _indent_json(values: pd.Series) -> pd.Series:
 
 def indented(text_col, valid_col):
     """Indented JSON of valid payloads (key order kept); null otherwise."""
-    ship_package(SparkSession.getActiveSession())
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        ship_package(session)
     return F.when(valid_col, _indent_json(F.when(valid_col, text_col)))
 
 
