@@ -46,19 +46,27 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str, source_path: str | N
     return spark.read.parquet(f"{work}/rows")
 
 
-def windowed_counts(stream: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
+WINDOW_COUNTS_SCHEMA = "window_start timestamp, lang string, posts bigint"
+
+
+def windowed_counts(stream: DataFrame, out: str, checkpoint: str, window_seconds: int = 3600,
                     lateness_seconds: int = 7200) -> None:
     """Posts per (event-time window, language), dropping rows that arrive too late.
 
     A row is late when its ``created_at`` is at or before W minus the allowed
     lateness, W being the latest ``created_at`` of all earlier feed batches.
     W is tracked per feed batch, also inside a micro-batch that holds several,
-    and carried between micro-batches in a one-row-per-micro-batch log.  Each
-    micro-batch adds its counts to its own folder; windows behind W receive
-    nothing more and are final.
+    and carried between micro-batches in a one-row-per-micro-batch log.
+
+    State stays bounded: each micro-batch adds its counts to the windows
+    still open and writes them to ``open/epoch=<id>``; a window whose end is
+    at or before W minus the lateness can receive no more rows, so it moves
+    to ``final/epoch=<id>`` once and leaves the state.  A replayed micro-batch
+    rewrites exactly its own folders.
     """
     spark = stream.sparkSession
     marks = f"{out}/_watermarks"
+    lateness = F.expr(f"INTERVAL {lateness_seconds} SECONDS")
 
     def count(batch: DataFrame, epoch: int) -> None:
         seen = read_epochs(spark, marks)
@@ -73,25 +81,54 @@ def windowed_counts(stream: DataFrame, out: str, checkpoint: str, window: str =
             w = F.greatest(w, F.lit(w_prev))
         limits = per_batch.withColumn("w", w).select("batch_id", "w")
         rows = join_small(batch, limits, ["batch_id"])
-        on_time = rows.where(F.col("w").isNull() |
-                             (F.col("created_at") > F.col("w") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")))
-        counts = on_time.groupBy(F.window("created_at", window).start.alias("window_start"), "lang").agg(
+        on_time = rows.where(F.col("w").isNull() | (F.col("created_at") > F.col("w") - lateness))
+        counts = on_time.groupBy(
+            F.window("created_at", f"{window_seconds} seconds").start.alias("window_start"), "lang").agg(
             F.count(F.lit(1)).alias("posts"))
-        write_epoch(counts, out, epoch)
+        still_open = read_epochs(spark, f"{out}/open/epoch={epoch - 1}", schema=WINDOW_COUNTS_SCHEMA)
+        if still_open is not None:
+            counts = still_open.unionByName(counts)
+        merged = counts.groupBy("window_start", "lang").agg(F.sum("posts").cast("bigint").alias("posts"))
         latest = batch.agg(F.max("created_at")).first()[0]
         new_w = max([x for x in (w_prev, latest) if x is not None], default=None)
+        if new_w is None:
+            closed = F.lit(False)
+        else:
+            window_end = F.col("window_start") + F.expr(f"INTERVAL {window_seconds} SECONDS")
+            closed = window_end <= F.lit(new_w) - lateness
+        merged = merged.withColumn("_closed", closed).cache()
+        write_epoch(merged.where("_closed").drop("_closed"), f"{out}/final", epoch)
+        write_epoch(merged.where("not _closed").drop("_closed"), f"{out}/open", epoch)
+        merged.unpersist()
         write_epoch(spark.createDataFrame([(new_w,)], "w timestamp"), marks, epoch)
 
     run_to_end(stream.writeStream.foreachBatch(count), checkpoint)
 
 
+def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Final windows plus the windows still open after the last micro-batch."""
+    final = read_epochs(spark, f"{out}/final", schema=WINDOW_COUNTS_SCHEMA + ", epoch int")
+    opened = read_epochs(spark, f"{out}/open", schema=WINDOW_COUNTS_SCHEMA + ", epoch int")
+    parts = []
+    if final is not None:
+        parts.append(final.drop("epoch"))
+    if opened is not None:
+        last = opened.agg(F.max("epoch")).first()[0]
+        parts.append(opened.where(F.col("epoch") == last).drop("epoch"))
+    if not parts:
+        return spark.createDataFrame([], WINDOW_COUNTS_SCHEMA)
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
 def windowed_language_counts_stream(spark: SparkSession, data_dir: str,
                                     source_path: str | None = None) -> DataFrame:
     """Hourly event-time counts per language over the feed stream, late rows dropped."""
     work = fresh_dir(spark, "windowed")
     windowed_counts(feed_stream(spark, data_dir, source_path), f"{work}/counts", f"{work}/_checkpoint")
-    partials = read_epochs(spark, f"{work}/counts")
-    return partials.groupBy("window_start", "lang").agg(F.sum("posts").cast("bigint").alias("posts"))
+    return read_window_counts(spark, f"{work}/counts").select("window_start", "lang", "posts")
 
 
 def kv_updates_stream_upsert(spark: SparkSession, data_dir: str, source_path: str | None = None,

@@ -165,3 +165,16 @@ def test_collect_resumes_without_recounting(spark, sf_small, scratch):
     for r in resumed.collect():
         got[r["batch_id"]] = got.get(r["batch_id"], 0) + 1
     assert got == kept
+
+
+def test_windowed_counts_resume_from_open_windows(spark, sf_small, scratch):
+    from quillspark.sources.feed import read_feed_stream
+    feed = read_table(spark, sf_small, FEED_POSTS)
+    source = f"{scratch}/feed"
+    cut = feed.agg(F.percentile_approx("batch_id", 0.4)).first()[0]
+    land_batches(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    SJ.windowed_counts(read_feed_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt")
+    land_batches(feed.where(F.col("batch_id") > cut), source, groups=3)
+    SJ.windowed_counts(read_feed_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt")
+    result = SJ.read_window_counts(spark, f"{scratch}/out")
+    assert_same_rows(result.select("window_start", "lang", "posts"), SJ.WINDOWED_LANGUAGE_COUNTS_SQL, sf_small)
