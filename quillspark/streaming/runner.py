@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -72,5 +71,3 @@ class StopAfter:
         if query.exception():
             raise query.exception()
 
-
-BatchFn = Callable[[DataFrame, int], None]
