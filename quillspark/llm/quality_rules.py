@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm.documents import read_documents, text_or_empty
+from quillspark.session import fresh_dir
 
 WINDOW = 5           # words in a repeated window
 MIN_WORDS = 10       # shorter documents fail
@@ -71,19 +72,10 @@ def _ratios() -> list[Column]:
             _share(F.col("n_dup_lines"), F.col("n_lines")).alias("same_lines")]
 
 
-def group_limits(docs: DataFrame) -> DataFrame:
+def group_limits(measured: DataFrame) -> DataFrame:
     """lang, source and the highest ordinary value of each measure in that group."""
     names = list(TOLERANCES)
-    text = F.col("text")
-    rows = docs.select("lang", "source", text_or_empty().alias("text")).select(
-        "lang", "source", _without(text, " \t\n\x0b\f\r").alias("word_chars"),
-        (F.char_length(text) - _without(text, "#*$%&|<>")).alias("n_symbols"),
-        (F.char_length(text) - _without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")).alias("n_capitals"),
-        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
-    rows = rows.withColumn("n_lines", F.size("lines")).withColumn(
-        "n_dup_lines", F.size("lines") - F.size(F.array_distinct("lines")))
-    groups = rows.select("lang", "source", *_ratios()).groupBy("lang", "source").agg(
+    groups = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names])
 
     def merged(keys: list[str], suffix: str) -> DataFrame:
@@ -113,8 +105,11 @@ def filter_documents(docs: DataFrame) -> DataFrame:
     group like any other; repeated rows are measured each.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    rows = measure(docs).select("*", *_ratios(), failed.alias("base_failed"))
-    rows = rows.join(group_limits(docs), F.col("lang").eqNullSafe(F.col("of_lang"))
+    # Written once, so that texts are measured once for the limits and the verdicts.
+    table = fresh_dir(docs.sparkSession, "document-measures")
+    measure(docs).select("*", *_ratios(), failed.alias("base_failed")).write.parquet(table)
+    rows = docs.sparkSession.read.parquet(table)
+    rows = rows.join(group_limits(rows), F.col("lang").eqNullSafe(F.col("of_lang"))
                      & F.col("source").eqNullSafe(F.col("of_source")), "left")
     ordinary = F.lit(True)
     for m in TOLERANCES:
