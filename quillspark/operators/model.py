@@ -1,8 +1,8 @@
 """Saved k-means models: validation, storage and nearest-centre scoring.
 
 A model is a small table ``(cluster, center)`` plus featurizer settings.  Its
-size is bounded by k x num_features and checked on load, so scoring embeds
-the centres in the plan as constants: every task gets them with the plan,
+size is k x num_features, whatever the data, so scoring embeds the centres in
+the plan as constants: every task gets them with the plan,
 and the scoring pass needs no join and no shuffle.
 """
 
@@ -19,9 +19,6 @@ from quillspark.functions import compute_once
 from quillspark.functions.features import HASH_SEED, NUM_FEATURES, dot_with, squared_norm
 from quillspark.functions.text import CODE_POINT
 
-# Upper bound on centre entries held in one plan (k x num_features).
-MAX_MODEL_ENTRIES = 2_000_000
-
 SAVE_MODES = ("error", "ignore", "overwrite")
 
 MODEL_SCHEMA = T.StructType([
@@ -71,8 +68,6 @@ def validate_centres(centres: list[list[float]], num_features: int) -> None:
     """Raise unless there is at least one centre, all of the right width and finite."""
     if not centres:
         raise ModelError("a model needs at least one centre")
-    if len(centres) * num_features > MAX_MODEL_ENTRIES:
-        raise ModelError("model is larger than a scoring plan may carry")
     for i, c in enumerate(centres):
         if c is None or len(c) != num_features:
             raise ModelError(f"centre {i} does not have {num_features} entries")
@@ -90,8 +85,10 @@ def model_from_rows(rows: list, model_id: str, num_features: int | None = None,
         raise ModelError(f"model {model_id!r} has cluster ids {ids}, not 0..{len(rows) - 1}")
     width = num_features
     if width is None:
-        widths = {r["num_features"] for r in rows} if "num_features" in rows[0] else set()
-        width = widths.pop() if len(widths) == 1 else len(rows[0]["center"] or [])
+        stated = {r.get("num_features", len(r["center"] or [])) for r in rows}
+        if len(stated) != 1:
+            raise ModelError(f"the centres of model {model_id!r} state different widths: {sorted(stated, key=str)}")
+        width = stated.pop()
     ordered = sorted(rows, key=lambda r: r["cluster"])
     return CentreModel([list(r["center"]) if r["center"] is not None else None for r in ordered],
                        model_id=model_id, num_features=width,
@@ -103,7 +100,7 @@ def load_model(centres: DataFrame, model_id: str) -> CentreModel:
     rows_df = centres.where(F.col("model_id") == model_id)
     cols = [c for c in ("cluster", "center", "num_features", "bigram_unit", "hash_seed")
             if c in centres.columns]
-    rows = rows_df.select(*cols).limit(MAX_MODEL_ENTRIES // NUM_FEATURES + 1).collect()
+    rows = rows_df.select(*cols).collect()
     unit = rows[0]["bigram_unit"] if rows and "bigram_unit" in cols else CODE_POINT
     seed = rows[0]["hash_seed"] if rows and "hash_seed" in cols else HASH_SEED
     if seed != HASH_SEED:
