@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,6 @@ log = logging.getLogger(__name__)
 # The view name the explore report registers the parsed archive under.
 POSTS_VIEW = "posts"
 
-# The report's per-language query over the registered view.
-LANGUAGE_COUNT_SQL = (
-    "SELECT user.lang AS lang, COUNT(*) AS cnt FROM {view} "
-    "GROUP BY user.lang ORDER BY cnt DESC LIMIT 1000")
-
 
 def utc_date(ts):
     """The UTC calendar date of an instant, whatever the session time zone."""
@@ -121,9 +117,9 @@ def _split_fields(body: str) -> list[str]:
     for i, ch in enumerate(body):
         if ch == "`":
             in_quote = not in_quote
-        elif not in_quote and ch == "<":
+        elif not in_quote and ch in "<(":
             depth += 1
-        elif not in_quote and ch == ">":
+        elif not in_quote and ch in ">)":
             depth -= 1
         elif not in_quote and ch == "," and depth == 0:
             parts.append(body[start:i].strip())
@@ -144,8 +140,9 @@ def flatten_type(type_text: str, prefix: str = "") -> list[tuple[str, str]]:
         if prefix:
             rows.append((prefix, "OBJECT"))
         for fld in _split_fields(type_text[len("OBJECT<"):-1]):
-            name, _, sub = fld.partition(": ")
-            name = name.strip("`")
+            name, sub = re.fullmatch(r"(`(?:[^`]|``)*`|.*?): (.*)", fld, re.S).groups()
+            if name.startswith("`"):
+                name = name[1:-1].replace("``", "`")
             rows.extend(flatten_type(sub, f"{prefix}.{name}" if prefix else name))
     elif type_text.startswith("ARRAY<") and type_text.endswith(">"):
         rows.append((prefix, "ARRAY"))
@@ -165,12 +162,12 @@ def archive_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cached_view_sql(spark: SparkSession, data_dir: str, sql: str | None = None,
                     view: str = POSTS_VIEW) -> DataFrame:
-    """Cache the parsed archive, register it as ``view`` and run ``sql`` over it.
+    """Cache the parsed archive, register it as ``view`` and answer ``sql`` from it.
 
     The view has the post fields the jobs read: ``id``, ``createdAt``,
     ``text``, ``lang`` and ``user`` (``id``, ``name``, ``lang``), plus the
-    line's location and landing time.  Without ``sql`` the language count
-    runs.
+    line's location and landing time.  Without ``sql`` the answer is the number
+    of posts per author language.  ``spark.catalog.uncacheTable(view)`` frees it.
     """
     p = parsed_archive(spark, data_dir).where(F.col("valid"))
     table = p.select(
@@ -180,29 +177,31 @@ def cached_view_sql(spark: SparkSession, data_dir: str, sql: str | None = None,
             F.col("user_id").alias("id"), F.col("user_name").alias("name"),
             F.col("user_lang").alias("lang"))).alias("user"))
     table.cache().createOrReplaceTempView(view)
-    return spark.sql(sql or LANGUAGE_COUNT_SQL.format(view=view))
+    if sql:
+        return spark.sql(sql)
+    return spark.table(view).groupBy(F.col("user.lang").alias("lang")).agg(F.count("*").alias("cnt"))
 
 
 def explore_archive_report(spark: SparkSession, data_dir: str, k: int = 1000,
                            sample: int = 5, preview: int = 1000) -> DataFrame:
     """The exploration report; returns the language counts, most common first.
 
-    Also logs the first ``sample`` lines as indented JSON, the inferred schema
+    Also prints the first ``sample`` lines as indented JSON, the inferred schema
     and up to ``preview`` rows of language, name and text, and registers the
     parsed archive as a cached view.
     """
     lines = archive(spark, data_dir)
     for row in explore.head_sample(lines, sample).collect():
         try:
-            log.info(json.dumps(json.loads(row["value"]), indent=2, ensure_ascii=False))
+            print(json.dumps(json.loads(row["value"]), indent=2, ensure_ascii=False))
         except ValueError:
-            log.info("unparsable line %s:%s", row["file_name"], row["line_no"])
-    log.info("schema: %s", inferred_schema(lines))
-    cached_view_sql(spark, data_dir, "SELECT 1")
-    if log.isEnabledFor(logging.DEBUG):
-        for row in spark.sql(f"SELECT user.lang, user.name, text FROM {POSTS_VIEW} "
-                             f"ORDER BY file_name, line_no LIMIT {int(preview)}").collect():
-            log.debug("%s", row)
+            print(f"unparsable line {row['file_name']}:{row['line_no']}")
+    print("schema:", inferred_schema(lines))
+    cached_view_sql(spark, data_dir)
+    authors = author_lang_name_text(spark, data_dir).drop("file_name", "line_no")
+    print(f"Language, author and text of up to {preview} posts:")
+    for row in authors.limit(preview).collect():
+        print(row["lang"], row["name"], row["text"], sep="\t")
     return explore.top_languages(parse_archive(lines), k).select("lang", "cnt")
 
 

@@ -33,6 +33,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    JSON objects in it may repeat a name; the last value then counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if name in WORK_TABLES else df
