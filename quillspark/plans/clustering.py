@@ -255,21 +255,12 @@ def kmeans_from_given_centres(spark: SparkSession, data_dir: str, model_id: str
 def train_model(spark: SparkSession, vectors: DataFrame, k: int = TRAIN_K,
                 max_iter: int = TRAIN_MAX_ITER, seed: int = 42, model_id: str = "trained",
                 num_features: int = NUM_FEATURES, unit: str = CODE_POINT) -> tuple[CentreModel, list[int]]:
-    """Fit k-means, then settle it so each centre is its members' mean.
-
-    Spark ML stops once centres move less than its tolerance; a few exact
-    Lloyd rounds afterwards make sizes and centres agree with the final
-    nearest-centre assignment.
-    """
+    """Fit k-means until no centre moves (or ``max_iter``); also return each cluster's size."""
     centres, _ = KM.train_kmeans(vectors, "buckets", k, max_iter, seed, num_features)
-    start = CentreModel(centres, model_id, num_features, unit, HASH_SEED)
-    long = KM.LongVectors(vectors, "buckets")
-    try:
-        _, final, _ = KM.iterate_from(long, start, max_iter)
-        posts, _ = KM.cluster_summary(long, final, final)
-    finally:
-        long.unpersist()
-    return final, posts
+    model = CentreModel(centres, model_id, num_features, unit, HASH_SEED)
+    sizes = {r["cluster"]: r["count"] for r in
+             assign(vectors, "buckets", model).groupBy("cluster").count().collect()}
+    return model, [sizes.get(j, 0) for j in range(model.k)]
 
 
 def train_text_clusters(spark: SparkSession, data_dir: str, k: int = TRAIN_K,
