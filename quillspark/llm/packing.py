@@ -86,7 +86,7 @@ def tokenize(docs: DataFrame, ranks: str) -> DataFrame:
         if encoder.n_vocab > 1 << 16:
             raise ValueError("ids need more than two bytes")
         for batch in batches:
-            found = [np.append(encoder.encode_to_numpy(t, disallowed_special=()), END).astype("<u2")
+            found = [np.array([*encoder.encode_ordinary(t), END], "<u2")
                      for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["digest"], pa.array(curve_position(found), pa.int64()),

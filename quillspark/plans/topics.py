@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import re
 import logging
 
 import pandas as pd
@@ -145,30 +145,45 @@ def group_start_positions(spark: SparkSession, data_dir: str, group: str,
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str = "console-consumer",
                                   commit_path: str | None = None) -> DataFrame:
-    """Records a restarted group reads; the positions it then commits are written out."""
+    """Records a restarted group reads; once they are written, its new positions are committed."""
     recs = records(spark, data_dir)
     starts = group_start_positions(spark, data_dir, group)
     read = join_small(recs.select("topic", "partition", "offset", "timestamp"),
                       starts.select("topic", "partition", "start"), ["topic", "partition"]).where(
         F.col("offset") >= F.col("start")).select("topic", "partition", "offset", "timestamp")
+    out = fresh_dir(spark, "resumed-records")
+    read.write.parquet(out)
     commits = starts.select(F.lit(group).alias("group_id"), "topic", "partition",
                             F.col("end_offset").alias("committed_offset"),
                             F.current_timestamp().alias("committed_at"))
     commits.write.mode("errorifexists").parquet(commit_path or fresh_dir(spark, "offsets-commit"))
-    return read
+    return spark.read.parquet(out)
+
+
+# A string, a mark, or a number or word; white space between them is skipped.
+_JSON_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\],:]|[^\s{}\[\],:"]+', re.S)
+
+
+def indent_json(text: str) -> str:
+    """Valid JSON with two-space indents; every string and number stays as it is written."""
+    out: list[str] = []
+    depth, before = 0, ""
+    for token in _JSON_TOKEN.findall(text):
+        if token in "}]":
+            depth -= 1
+            out.append(token if before in ("{", "[") else "\n" + "  " * depth + token)
+        else:
+            if before in ("{", "[", ","):
+                out.append("\n" + "  " * depth)
+            out.append(": " if token == ":" else token)
+            depth += token in ("{", "[")
+        before = token
+    return "".join(out)
 
 
 @F.pandas_udf(T.StringType())
 def _indent_json(values: pd.Series) -> pd.Series:
-    # Re-indent valid JSON keeping key order and numbers as written in value.
-    def render(text):
-        if text is None:
-            return None
-        try:
-            return json.dumps(json.loads(text), indent=2, ensure_ascii=False)
-        except ValueError:
-            return None
-    return values.map(render)
+    return values.map(indent_json, na_action="ignore")
 
 
 def indented(text_col, valid_col):

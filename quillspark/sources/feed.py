@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quillspark.sources.files import files_per_trigger
+
 USER_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -30,9 +32,7 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
 def read_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                     max_files_per_trigger: int | None = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed feed files as a stream, oldest file first, schema declared (never inferred)."""
-    reader = spark.readStream.schema(FEED_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return (spark.readStream.schema(FEED_SCHEMA).format(fmt)
+            .option("maxFilesPerTrigger", max_files_per_trigger or files_per_trigger(spark)).load(path))

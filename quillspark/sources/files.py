@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -23,3 +23,34 @@ def cluster_sized_listing(spark: SparkSession):
         yield
     finally:
         spark.conf.set(_LISTING_KEY, previous)
+
+
+def files_per_trigger(spark: SparkSession) -> int:
+    """How many landed files one micro-batch takes: as many as the cluster reads at once."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whichever store ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def data_files(spark: SparkSession, path: str) -> list:
+    """The data files directly below ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return [s.getPath() for s in listed if s.getPath().getName().startswith("part-")]
+
+
+def written_once(spark: SparkSession, path: str, make) -> DataFrame:
+    """The table at ``path``; the first caller writes what ``make()`` returns there.
+
+    Jobs that resume use it for facts of their first start, which a restart must
+    not compute anew.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -20,10 +20,10 @@ from quillspark.plans.feed import batch_row_order
 from quillspark.operators.model import CentreModel, assign
 from quillspark.operators.ranking import top_per_group
 from quillspark.session import fresh_dir
-from quillspark.sources.files import cluster_sized_listing
+from quillspark.sources.files import cluster_sized_listing, files_per_trigger
 from quillspark.sources.feed import FEED_COLUMNS, read_feed_stream
 from quillspark.sources.keyed import KeyedTable
-from quillspark.streaming.replay import land_batches
+from quillspark.streaming.replay import land_in_order
 from quillspark.streaming.runner import StopAfter, read_epochs, run_to_end, start, write_epoch
 from quillspark.tables import FEED_POSTS, read_table
 
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 def landed_feed(spark: SparkSession, data_dir: str, groups: int = 4) -> str:
     """Replay the feed table as files in ascending batch order; returns the folder."""
     path = fresh_dir(spark, "feed-landing")
-    land_batches(read_table(spark, data_dir, FEED_POSTS), path, "batch_id", groups)
+    land_in_order(read_table(spark, data_dir, FEED_POSTS), path, "batch_id", groups)
     return path
 
 
@@ -66,9 +66,11 @@ def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10,
     def preview(batch: DataFrame, epoch: int) -> None:
         shown = top_per_group(batch, ["batch_id"], batch_row_order(), n).select(
             "batch_id", "rank", "id", "text")
-        for row in shown.limit(n).collect():
-            log.info("batch %s #%s: %s", row["batch_id"], row["rank"], row["text"])
         write_epoch(shown, f"{work}/preview", epoch)
+        # Row by row from storage: every feed batch shows its rows, however many there are.
+        kept = spark.read.parquet(f"{work}/preview/epoch={epoch}").orderBy("batch_id", "rank")
+        for row in kept.toLocalIterator():
+            log.info("batch %s #%s: %s", row["batch_id"], row["rank"], row["text"])
 
     run_to_end(feed_stream(spark, data_dir, source_path).writeStream.foreachBatch(preview),
                f"{work}/_checkpoint")
@@ -352,8 +354,8 @@ def archive_row_count_stream(spark: SparkSession, data_dir: str, source_path: st
     source = source_path
     if source is None:
         source = fresh_dir(spark, "archive-landing")
-        land_batches(read_table(spark, data_dir, ARCHIVE_LINES), source, "batch_id", 4)
-    stream = (spark.readStream.schema(ARCHIVE_LINE_SCHEMA).option("maxFilesPerTrigger", 1)
+        land_in_order(read_table(spark, data_dir, ARCHIVE_LINES), source, "batch_id", 4)
+    stream = (spark.readStream.schema(ARCHIVE_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger(spark))
               .parquet(source).observe("archive_lines", F.count(F.lit(1)).alias("rows")))
 
     def count(batch: DataFrame, epoch: int) -> None:

@@ -1,56 +1,28 @@
-"""Replay a table as a file stream, batch groups in ascending order.
+"""Replay a table as a file stream, in ascending order.
 
-Backfills and reprocessing read archived rows through the same streaming
-code as live data.  Rows are landed in groups of whole batches (a batch is
-never split); groups are written one after another, so file times ascend
-with the batch key and a file source takes them in that order.
+Backfills and reprocessing read archived rows through the same streaming code
+as live data.  Rows are range-partitioned into many files written in parallel;
+rows with equal keys share a file, so a feed batch is never split.  The files'
+times then ascend with their ranges, and a file source takes the oldest first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
+import time
 
-def land_batches(df: DataFrame, path: str, batch_col: str = "batch_id", groups: int = 8,
-                 files_per_group: int = 1) -> int:
-    """Write ``df`` under ``path`` as ``groups`` waves of whole batches.
+from pyspark.sql import DataFrame
 
-    Returns the number of waves written.  Each wave holds the batches of one
-    range of ``batch_col`` and becomes ``files_per_group`` files.
-    """
-    bounds = df.agg(F.min(batch_col).alias("lo"), F.max(batch_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        df.limit(0).write.mode("append").parquet(path)
-        return 0
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo + groups) // groups)
-    waves = 0
-    start = lo
-    while start <= hi:
-        stop = start + width
-        part = df.where((F.col(batch_col) >= start) & (F.col(batch_col) < stop))
-        part.repartition(files_per_group).write.mode("append").parquet(path)
-        waves += 1
-        start = stop
-    return waves
+from quillspark.sources.files import data_files, files_per_trigger
 
 
-def land_rows_in_order(df: DataFrame, path: str, order_col: str, groups: int = 8) -> int:
-    """Land rows in ``groups`` waves of ascending ``order_col`` (numeric or timestamp)."""
-    keyed = df.withColumn("_wave_key", F.col(order_col).cast("double") if
-                          dict(df.dtypes)[order_col] not in ("timestamp", "timestamp_ntz")
-                          else F.unix_micros(F.col(order_col)).cast("double"))
-    bounds = keyed.agg(F.min("_wave_key").alias("lo"), F.max("_wave_key").alias("hi")).first()
-    if bounds["lo"] is None:
-        df.limit(0).write.mode("append").parquet(path)
-        return 0
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = (hi - lo) / groups or 1.0
-    for g in range(groups):
-        low = lo + g * width
-        cond = F.col("_wave_key") >= low
-        if g < groups - 1:
-            cond &= F.col("_wave_key") < low + width
-        keyed.where(cond).drop("_wave_key").repartition(1).write.mode("append").parquet(path)
-    return groups
+def land_in_order(df: DataFrame, path: str, order_col: str = "batch_id", groups: int = 4) -> None:
+    """Add ``df`` to ``path`` as files for about ``groups`` triggers of ascending ``order_col``."""
+    spark = df.sparkSession
+    before = {file.getName() for file in data_files(spark, path)}
+    (df.repartitionByRange(groups * files_per_trigger(spark), order_col)
+     .write.mode("append").parquet(path))
+    now = int(time.time() * 1000)
+    landed = sorted((file for file in data_files(spark, path) if file.getName() not in before),
+                    key=lambda file: file.getName())
+    for i, file in enumerate(landed):
+        file.getFileSystem(spark._jsc.hadoopConfiguration()).setTimes(file, now + i, -1)

@@ -6,9 +6,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from quillspark.sources.files import cluster_sized_listing
+from quillspark.sources.files import cluster_sized_listing, path_exists
 
 
 def start(writer, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -44,14 +43,13 @@ def write_epoch(df: DataFrame, root: str, epoch: int, fmt: str = "parquet",
 
 def read_epochs(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """All per-epoch outputs under ``root`` (None when nothing was written)."""
+    if not path_exists(spark, root):
+        return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        with cluster_sized_listing(spark):
-            return reader.load(root)
-    except AnalysisException:
-        return None
+    with cluster_sized_listing(spark):
+        return reader.load(root)
 
 
 class StopAfter:

@@ -12,7 +12,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quillspark.operators.joins import join_small
 from quillspark.session import fresh_dir, ship_package
 from quillspark.streaming.feed_jobs import feed_stream
-from quillspark.streaming.replay import land_rows_in_order
+from quillspark.sources.files import files_per_trigger
+from quillspark.streaming.replay import land_in_order
 from quillspark.streaming.runner import read_epochs, run_to_end, write_epoch
 from quillspark.tables import KV_UPDATES, read_table
 
@@ -139,9 +140,9 @@ def kv_updates_stream_upsert(spark: SparkSession, data_dir: str, source_path: st
     path = source_path
     if path is None:
         path = fresh_dir(spark, "kv-log")
-        land_rows_in_order(read_table(spark, data_dir, KV_UPDATES), path, "written_at", 4)
+        land_in_order(read_table(spark, data_dir, KV_UPDATES), path, "written_at", 4)
     schema = "key string, value int, version bigint, written_at timestamp"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger(spark)).parquet(path)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # Each write carries its version; the table keeps the greatest per key,

@@ -14,7 +14,7 @@ from quillspark.plans.clustering import saved_model
 from quillspark.streaming import feed_jobs as FJ
 from quillspark.streaming import state_jobs as SJ
 from quillspark.streaming import topic_jobs as TJ
-from quillspark.streaming.replay import land_batches
+from quillspark.streaming.replay import land_in_order
 from quillspark.tables import FEED_POSTS, read_table
 from tests.compare import assert_same_rows, duck_rows
 
@@ -54,9 +54,9 @@ def test_archive_sink_survives_restart(spark, sf_small, scratch):
     feed = read_table(spark, sf_small, FEED_POSTS)
     source = f"{scratch}/feed"
     cut = feed.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    land_batches(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    land_in_order(feed.where(F.col("batch_id") <= cut), source, groups=2)
     FJ.archive_stream_sink(spark, sf_small, source_path=source, out=f"{scratch}/out")
-    land_batches(feed.where(F.col("batch_id") > cut), source, groups=2)
+    land_in_order(feed.where(F.col("batch_id") > cut), source, groups=2)
     result = FJ.archive_stream_sink(spark, sf_small, source_path=source, out=f"{scratch}/out")
     rows = result.collect()
     assert sorted((r["batch_id"], r["id"]) for r in rows) == _feed_rows(spark, sf_small)
@@ -156,9 +156,9 @@ def test_collect_resumes_without_recounting(spark, sf_small, scratch):
     feed = read_table(spark, sf_small, FEED_POSTS)
     source = f"{scratch}/feed"
     cut = feed.agg(F.percentile_approx("batch_id", 0.1)).first()[0]
-    land_batches(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    land_in_order(feed.where(F.col("batch_id") <= cut), source, groups=2)
     FJ.collect_stream_to_archive(spark, sf_small, n=n, source_path=source, out=f"{scratch}/out")
-    land_batches(feed.where(F.col("batch_id") > cut), source, groups=3)
+    land_in_order(feed.where(F.col("batch_id") > cut), source, groups=3)
     resumed = FJ.collect_stream_to_archive(spark, sf_small, n=n, source_path=source, out=f"{scratch}/out")
     kept = {r["batch_id"]: r["rows"] for r in FD.bounded_collect(spark, sf_small, n).where("kept").collect()}
     got = {}
@@ -172,9 +172,9 @@ def test_windowed_counts_resume_from_open_windows(spark, sf_small, scratch):
     feed = read_table(spark, sf_small, FEED_POSTS)
     source = f"{scratch}/feed"
     cut = feed.agg(F.percentile_approx("batch_id", 0.4)).first()[0]
-    land_batches(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    land_in_order(feed.where(F.col("batch_id") <= cut), source, groups=2)
     SJ.windowed_counts(read_feed_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt")
-    land_batches(feed.where(F.col("batch_id") > cut), source, groups=3)
+    land_in_order(feed.where(F.col("batch_id") > cut), source, groups=3)
     SJ.windowed_counts(read_feed_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt")
     result = SJ.read_window_counts(spark, f"{scratch}/out")
     assert_same_rows(result.select("window_start", "lang", "posts"), SJ.WINDOWED_LANGUAGE_COUNTS_SQL, sf_small)
