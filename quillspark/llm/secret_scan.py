@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from quillspark.llm.documents import packed, read_documents, text_or_empty, unpacked
 from quillspark.session import fresh_dir
+from quillspark.sources.files import path_exists
 
 
 class Rule(NamedTuple):
@@ -74,11 +75,9 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     or empty one is fine.  An interrupted run adds nothing, so it can be repeated.
     """
     spark = docs.sparkSession
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    exists = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
     texts = docs.select(text_or_empty().alias("text")).withColumn("blob", blob_id(F.col("text")))
     names = F.array(*[F.lit(f"{r.kind}@{r.version}") for r in rules])
-    if exists:
+    if path_exists(spark, ledger):
         done = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger).groupBy("blob")
                 .agg(F.collect_set(F.concat_ws("@", "kind", "version")).alias("done")))
         texts = (texts.join(done, "blob", "left")

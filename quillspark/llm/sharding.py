@@ -52,9 +52,9 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = S
     mixed = (scattered.groupBy("shard", "bucket")
              .agg(F.sort_array(F.collect_list(F.struct("spread", "doc"))).alias("rows"))
              .select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "row")))
-    (mixed.select("shard", "bucket", "place", "row.doc")
-     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    rows = mixed.select("bucket", "place", "row.doc", "shard")
+    rows.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shard_documents(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
