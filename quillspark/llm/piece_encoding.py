@@ -26,8 +26,9 @@ from quillspark.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"  # stands for a space, and opens each text
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-PAIRS_KEPT = 2_000_000
+WORD = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")  # no piece reaches over a line break
+# Bounds of what a worker keeps: pairs tried, words encoded, characters split at once.
+PAIRS_KEPT, WORDS_KEPT, TEXT_AT_ONCE = 400_000, 1_000_000, 4 << 20
 
 
 class Pieces:
@@ -49,12 +50,14 @@ class Pieces:
             elif model.is_control(i) or model.is_unknown(i):
                 self.bytes.append(b"")
             else:
-                if MARK in piece.lstrip(MARK):
+                if MARK in piece.lstrip(MARK) or "\n" in piece:
                     raise ValueError(f"piece {piece!r} spans two words")
                 self.ids[piece], self.score[piece] = i, model.get_score(i)
                 self.bytes.append(piece.replace(MARK, " ").encode())
         self.longest = max(map(len, self.ids))
+        self.written = {piece: np.array([i], "<i4").tobytes() for piece, i in self.ids.items()}
         self.fits: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours, leftmost first, until none can be joined."""
@@ -76,12 +79,16 @@ class Pieces:
             self.fits[left, right] = known
         return known
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """Ids of each word."""
-        out, last, before = {}, [""], ""
-        score, fits, longest = self.score, self.fits, self.longest
+    def encode_words(self, words: set[str]) -> None:
+        """Add the ids of each word to ``known``."""
+        last, before = [""], ""
+        score, fits, longest, written = self.score, self.fits, self.longest, self.written
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for old, new in zip(before, word):
+                if old != new:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - longest - 1), -1):
@@ -97,16 +104,32 @@ class Pieces:
             while end:
                 piece = last[end]
                 end -= len(piece)
-                known = self.ids.get(piece)
-                ids += [known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
-            out[word] = ids[::-1]
+                ids.append(written.get(piece) or self.spell(piece))
+            ids.reverse()
+            self.known[word] = b"".join(ids)
+
+    def spell(self, char: str) -> bytes:
+        """The ids of the byte pieces of an unknown character."""
+        return np.array([self.byte_ids[b] for b in char.encode()], "<i4").tobytes()
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers.
+
+        Texts are taken some at a time, and their words are kept for the next.
+        """
+        out, at = [], 0
+        while at < len(texts):
+            size, end = 0, at
+            while end < len(texts) and (end == at or size + len(texts[end]) <= TEXT_AT_ONCE):
+                size, end = size + len(texts[end]), end + 1
+            if len(self.known) > WORDS_KEPT:
+                self.known.clear()
+            split = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts[at:end]]
+            self.encode_words(set(chain.from_iterable(split)).difference(self.known))
+            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
+            at = end
         return out
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        known = self.encode_words(set(chain.from_iterable(split)))
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in split]
-
     def decode(self, ids: np.ndarray) -> str:
         """The text; the mark that opens each text is left out."""
         return b"".join(map(self.bytes.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
@@ -121,9 +144,9 @@ def encode(text: Column, model: str) -> Column:
     """Piece ids as array<int>; ``model`` is a path that every executor can read."""
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        found = load_pieces(model).encode(texts.to_pylist())
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.empty(0, np.int32))
+        found = load_pieces(model).encode_all(texts.to_pylist())
+        offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
     return run(text)
 
 

@@ -26,23 +26,26 @@ MOST_LABELS = 20_000   # labelled documents of each kind that training uses
 FEATURES, RIDGE, FOLDS = 256, 1e-3, 4
 HELD_OUT = (4, 2)      # of so many parts of the ids, the one never trained on
 ACCEPT = 0.7
-# Byte classes whose shares describe a text.
+# Byte classes, none of which overlap, whose shares describe a text.
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&<>", b"|", b"!", b".,;:?", b"\n", bytes(range(128, 256)))
 
+CLASS_OF = np.zeros(256, np.uint8)
+for _number, _bytes in enumerate(CLASSES, 1):
+    CLASS_OF[list(_bytes)] = _number
+
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row of statistics for each text; an empty text has only zeros."""
     rows = []
     for part in slices(texts):
         words, first = word_hashes(part)
-        sums = [np.concatenate(([0], np.cumsum(np.isin(np.arange(256), list(c))[part.raw], dtype=np.int64)))
-                for c in CLASSES]
+        classes = CLASS_OF[part.raw]
         for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
             own = words[first[i]:first[i + 1]]
             size, n = max(1, b - a), max(1, len(own))
             rows.append([np.log1p(len(own)), np.log1p(b - a), (b - a) / n if len(own) else 0,
                          len(np.unique(own)) / n, np.count_nonzero(own[1:] == own[:-1]) / n,
-                         *[(s[b] - s[a]) / size for s in sums]])
+                         *np.bincount(classes[a:b], minlength=len(CLASSES) + 1)[1:] / size])
     return np.array(rows, float).reshape(len(texts), 5 + len(CLASSES))
 
 

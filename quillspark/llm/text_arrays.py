@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # texts handled at once; longer ones are handled alone
+SLICE_BYTES = 1 << 20  # texts handled at once; longer ones are handled alone
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
