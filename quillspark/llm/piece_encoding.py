@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
 from itertools import chain
 
@@ -56,7 +57,8 @@ class Pieces:
                 self.bytes.append(piece.replace(MARK, " ").encode())
         self.longest = max(map(len, self.ids))
         self.written = {piece: np.array([i], "<i4").tobytes() for piece, i in self.ids.items()}
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -71,33 +73,37 @@ class Pieces:
         return parts
 
     def may_follow(self, left: str, right: str) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= PAIRS_KEPT:
-                self.fits.clear()
-            known = self.merge(left + right) == ([left, right] if left else [right])
-            self.fits[left, right] = known
+        """Whether the two, encoded as one word, stay two pieces; remembered in ``fits``."""
+        self.pairs += 1
+        known = self.merge(left + right) == ([left, right] if left else [right])
+        self.fits[left][right] = known
         return known
 
     def encode_words(self, words: set[str]) -> None:
         """Add the ids of each word to ``known``."""
-        last, before = [""], ""
+        if self.pairs > PAIRS_KEPT:
+            self.fits.clear()
+            self.pairs = 0
         score, fits, longest, written = self.score, self.fits, self.longest, self.written
+        # For each prefix of the word at hand: its last piece, and what may follow that.
+        last, then, before = [""], [fits[""]], ""
         for word in sorted(words):
             shared = 0
             for old, new in zip(before, word):
                 if old != new:
                     break
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], then[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - longest - 1), -1):
                     piece = word[start:end]
-                    if piece in score or start == end - 1:
-                        ok = fits.get((last[start], piece))
-                        if ok or ok is None and self.may_follow(last[start], piece):
-                            last.append(piece)
-                            break
+                    ok = then[start].get(piece)
+                    if ok is None and (piece in score or start == end - 1):
+                        ok = self.may_follow(last[start], piece)
+                    if ok:
+                        last.append(piece)
+                        then.append(fits[piece])
+                        break
                 else:
                     raise ValueError(f"no piece ends {word[:end]!r}")
             before, end, ids = word, len(word), []
