@@ -21,11 +21,11 @@ from quillspark.session import fresh_dir, ship_package
 
 NEAREST = 20
 MOST_SAMPLED = 8_192    # vectors the partitions are learnt from
-PER_PARTITION = 1_500   # vectors a partition should hold, within the bounds below
+PER_PARTITION = 6_000   # vectors a partition should hold, within the bounds below
 FEWEST, MOST = 1, 128
 EDGES, ROUNDS, STEPS = 16, 8, 300
 COVERED = 0.97          # probability that the searched partitions hold a neighbour
-BLOCK = 4_096           # vectors or queries that one task compares at once
+BLOCK = 16_384          # vectors or queries that one task compares at once
 
 
 class Router(NamedTuple):
