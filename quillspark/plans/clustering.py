@@ -16,7 +16,7 @@ from quillspark.operators import clustering as KM
 from quillspark.operators.model import (
     MODEL_SCHEMA, SAVE_MODES, CentreModel, ModelError, assign, load_model)
 from quillspark.operators.ranking import ranked_top, top_per_group
-from quillspark.session import fresh_dir
+from quillspark.session import fresh_dir, stored
 from quillspark.sources.archive import ARCHIVE_ORDER, earliest_copy_per_id, posts_with_text
 from quillspark.tables import ARCHIVE_LINES, FEED_POSTS, MODEL_CENTRES, read_table
 
@@ -307,3 +307,29 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, k_from: int = 2, k_to:
                            T.StructField("cost", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
+
+def refresh_cluster_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = TRAIN_K,
+                          max_iter: int = TRAIN_MAX_ITER, seed: int = 42, path: str | None = None) -> DataFrame:
+    """Retrain on all but the archive's newest day, and compare with the saved model on that day.
+
+    A new model is saved, under an id of its own, only if it costs less: the mean
+    squared distance of the newest day's posts to their nearest centre.
+    """
+    from quillspark.plans.archive import utc_date
+    saved = saved_model(spark, data_dir, model_id)
+    rows = archive_text_rows(spark, data_dir).select(utc_date(F.col("landed_at")).alias("day"), "text")
+    rows = stored(with_buckets(rows, "text", saved).select("day", "buckets"), "refresh-vectors")
+    newest = rows.agg(F.max("day")).first()[0]
+    test, older = rows.where(F.col("day") == newest), rows.where(F.col("day") < newest)
+    models = {"saved": saved}
+    if not older.isEmpty():
+        models["new"], _ = train_model(spark, older, k, max_iter, seed, f"{model_id}-{newest}",
+                                       saved.num_features, saved.bigram_unit)
+    costs = {name: assign(test, "buckets", model).agg(F.count("*"), F.avg("distance")).first()
+             for name, model in models.items()}
+    # "saved" comes first and so wins a tie.
+    best = min(models, key=lambda name: costs[name][1] or 0.0)
+    if best == "new":
+        save_model(spark, models["new"], path or fresh_dir(spark, "refreshed-model"))
+    return spark.createDataFrame([(name, n, cost, name == best) for name, (n, cost) in costs.items()],
+                                 "model string, test_rows bigint, cost double, chosen boolean")
