@@ -24,7 +24,7 @@ _OPEN_OBJECT = f"^{_JSON_WS}*[{{]"
 
 def is_blank(col: Column) -> Column:
     """True for an empty line or one holding only white space."""
-    return F.regexp_like(col, F.lit("^\\s*$"))
+    return F.regexp_like(col, F.lit("(?U)^\\s*$"))
 
 
 def wrapped_document(col: Column) -> Column:
@@ -88,9 +88,15 @@ def json_is_object(doc: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(node).startswith("OBJECT"), F.lit(False))
 
 
-def compact_json(doc: Column) -> Column:
-    """Re-render a parsed document on one line."""
-    return F.to_json(doc)
+def json_is_integer(doc: Column, path: str) -> Column:
+    """True when the node at ``path`` is an integer, also one beyond 64 bits."""
+    kind = F.schema_of_variant(F.variant_get(doc, path, "variant"))
+    return F.coalesce((kind == "BIGINT") | F.regexp_like(kind, F.lit("^DECIMAL\\(\\d+,0\\)$")), F.lit(False))
+
+
+def compact_json(text: Column) -> Column:
+    """Valid JSON text on one line: white space goes, every string and number stays as written."""
+    return F.regexp_replace(text, r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]+', "$1")
 
 
 def struct_to_json(col: Column, pretty: bool = False) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillspark.functions import json as J
 from quillspark.functions.text import bracketed
 from quillspark.operators import explore
 from quillspark.session import fresh_dir
@@ -75,8 +76,13 @@ def bracketed_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("file_name", "line_no", bracketed(F.col("text")).alias("bracketed"))
 
 
-def post_text_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post id and text of every valid archive line."""
+def post_text_projection(spark: SparkSession, data_dir: str, source: str = "archive") -> DataFrame:
+    """Post id and text of every valid archive line, or of every row of the ``feed`` stream."""
+    if source == "feed":
+        from quillspark.streaming.feed_jobs import post_text_stream
+        return post_text_stream(spark, data_dir)
+    if source != "archive":
+        raise ValueError("source must be 'archive' or 'feed'")
     return parsed_archive(spark, data_dir).where(F.col("valid")).select("id", "text")
 
 
@@ -232,7 +238,7 @@ def line_status(parsed: DataFrame) -> DataFrame:
     """The first problem of each line, or ``ok``."""
     status = (F.when(F.col("blank"), "blank")
               .when(~F.col("valid"), "malformed")
-              .when(F.col("id").isNull(), "no_id")
+              .when(~J.json_is_integer(F.col("doc"), "$.id"), "no_id")
               .when(~F.col("has_user"), "no_user")
               .when(F.col("text").isNull(), "no_text")
               .otherwise("ok"))

@@ -8,7 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from quillspark.functions.features import HASH_SEED, NUM_FEATURES, bucket_array
 from quillspark.functions.text import CODE_POINT
@@ -18,6 +17,7 @@ from quillspark.operators.model import (
 from quillspark.operators.ranking import ranked_top, top_per_group
 from quillspark.session import fresh_dir, stored
 from quillspark.sources.archive import ARCHIVE_ORDER, earliest_copy_per_id, posts_with_text
+from quillspark.sources.files import path_exists
 from quillspark.tables import ARCHIVE_LINES, FEED_POSTS, MODEL_CENTRES, read_table
 
 log = logging.getLogger(__name__)
@@ -78,11 +78,7 @@ def save_model(spark: SparkSession, model: CentreModel, path: str, mode: str = "
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {SAVE_MODES}")
-    exists = True
-    try:
-        spark.read.parquet(path).limit(1).collect()
-    except AnalysisException:
-        exists = False
+    exists = path_exists(spark, path)
     if exists and mode == "error":
         raise ModelError(f"a model is already saved at {path}")
     if exists and mode == "ignore":

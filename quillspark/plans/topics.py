@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from quillspark.functions import compute_once
 from quillspark.functions import json as J
 from quillspark.functions.text import decode_utf8, is_valid_utf8
-from quillspark.operators.joins import join_small
 from quillspark.session import fresh_dir, ship_package
 from quillspark.sources.topics import envelope
 from quillspark.tables import CONSUMER_OFFSETS, TOPIC_RECORDS, read_table
@@ -115,8 +114,8 @@ def topic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = start_positions(offsets, partition_bounds(recs))
     # One row per (group, topic, partition): a small table joined to records.
     pos = starts.select("group_id", "topic", "partition", "start")
-    unread = join_small(recs.select("topic", "partition", "offset"), pos,
-                        ["topic", "partition"]).where(F.col("offset") >= F.col("start")).groupBy(
+    unread = recs.select("topic", "partition", "offset").join(
+        pos, ["topic", "partition"]).where(F.col("offset") >= F.col("start")).groupBy(
         "group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("lag_records"))
     return starts.join(unread, ["group_id", "topic", "partition"], "left").select(
         "group_id", "topic", "partition", "committed_offset", "end_offset", "out_of_range",
@@ -148,8 +147,8 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str
     """Records a restarted group reads; once they are written, its new positions are committed."""
     recs = records(spark, data_dir)
     starts = group_start_positions(spark, data_dir, group)
-    read = join_small(recs.select("topic", "partition", "offset", "timestamp"),
-                      starts.select("topic", "partition", "start"), ["topic", "partition"]).where(
+    read = recs.select("topic", "partition", "offset", "timestamp").join(
+        starts.select("topic", "partition", "start"), ["topic", "partition"]).where(
         F.col("offset") >= F.col("start")).select("topic", "partition", "offset", "timestamp")
     out = fresh_dir(spark, "resumed-records")
     read.write.parquet(out)

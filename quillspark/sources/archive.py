@@ -7,9 +7,8 @@ not select are pruned before any field is extracted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quillspark.functions import compute_once
 from quillspark.functions import json as J
@@ -67,6 +66,21 @@ def earliest_copy_per_id(posts: DataFrame, value_cols: list[str]) -> DataFrame:
             .select("id", *[F.col("_first").getField(c).alias(c) for c in value_cols]))
 
 
+def write_keyed_lines(rows: DataFrame, archive: str, keys: str, mode: str = "errorifexists") -> None:
+    """Write ``line`` as text lines to ``archive`` and the other columns to ``keys``.
+
+    The archive holds nothing but the lines.  A digest of its line goes with each key.
+    """
+    rows.select("line").write.mode(mode).text(archive)
+    rows.withColumn("digest", F.sha2("line", 256)).drop("line").write.mode(mode).parquet(keys)
+
+
+def with_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every key with its line as it stands in the archive (``value``)."""
+    distinct = lines.groupBy(F.sha2("value", 256).alias("digest")).agg(F.first("value").alias("line"))
+    return keys.join(distinct, "digest").drop("digest")
+
+
 def write_archive_text(lines: DataFrame, path: str) -> None:
     """Write archive rows as text files, one file per ``file_name``.
 
@@ -87,16 +101,13 @@ def write_archive_text(lines: DataFrame, path: str) -> None:
 def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive written by ``write_archive_text`` back as lines.
 
-    Each file is read whole (collector files hold one 2-second batch) and
-    split on line feeds, which gives exact line numbers; carriage returns and
-    blank lines stay part of the data.
+    Files are read line by line in blocks, so a large one is never held whole.
+    A line's number follows from its block's place in the file and its place in
+    the block.  Carriage returns and blank lines stay part of the data.
     """
-    schema = T.StructType([T.StructField("value", T.StringType()),
-                           T.StructField("file_name", T.StringType())])
     with cluster_sized_listing(spark):
-        files = spark.read.schema(schema).text(path, wholetext=True)
-    parts = F.split(F.col("value"), "\n", -1)
-    body = F.when(F.col("value").endswith("\n"),
-                  F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select("file_name", F.posexplode(body).alias("line_no", "value"))
-            .select("file_name", F.col("line_no").cast("bigint").alias("line_no"), "value"))
+        lines = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
+    placed = lines.select("file_name", "value", F.col("_metadata.file_block_start").alias("block"),
+                          F.monotonically_increasing_id().alias("place"))
+    in_file = Window.partitionBy("file_name").orderBy("block", "place")
+    return placed.select("file_name", (F.row_number().over(in_file) - 1).cast("bigint").alias("line_no"), "value")

@@ -50,18 +50,20 @@ def feed_stream_source(spark: SparkSession, data_dir: str, source_path: str | No
     return spark.read.parquet(f"{work}/rows").select(*FEED_COLUMNS)
 
 
-def post_text_stream(spark: SparkSession, data_dir: str, source_path: str | None = None) -> DataFrame:
+def post_text_stream(spark: SparkSession, data_dir: str, source_path: str | None = None,
+                     work: str | None = None) -> DataFrame:
     """Post id and text of every feed row, read as a stream."""
-    work = fresh_dir(spark, "feed-text")
+    work = work or fresh_dir(spark, "feed-text")
     stream = feed_stream(spark, data_dir, source_path).select("id", "text")
     run_to_end(stream.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/rows")
 
 
 def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10,
-                         source_path: str | None = None) -> DataFrame:
+                         source_path: str | None = None,
+                         work: str | None = None) -> DataFrame:
     """Up to n rows of every feed batch by id; shown per micro-batch and kept."""
-    work = fresh_dir(spark, "feed-preview")
+    work = work or fresh_dir(spark, "feed-preview")
 
     def preview(batch: DataFrame, epoch: int) -> None:
         shown = top_per_group(batch, ["batch_id"], batch_row_order(), n).select(
@@ -190,19 +192,20 @@ def micro_batch_apply(spark: SparkSession, data_dir: str, transform=None, trigge
 
 
 def running_language_counts_stream(spark: SparkSession, data_dir: str,
-                                   source_path: str | None = None) -> DataFrame:
+                                   source_path: str | None = None,
+                                   work: str | None = None) -> DataFrame:
     """Complete per-language counts after every micro-batch; the last one returned."""
-    work = fresh_dir(spark, "running-langs")
+    work = work or fresh_dir(spark, "running-langs")
     counts = feed_stream(spark, data_dir, source_path).groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"))
-    latest = {"epoch": -1}
 
     def emit(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, f"{work}/counts", epoch)
-        latest["epoch"] = max(latest["epoch"], epoch)
 
     run_to_end(counts.writeStream.outputMode("complete").foreachBatch(emit), f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/counts/epoch={latest['epoch']}").select("lang", "posts")
+    written = read_epochs(spark, f"{work}/counts")
+    last = written.agg(F.max("epoch")).first()[0]
+    return written.where(F.col("epoch") == last).select("lang", "posts")
 
 
 def score_stream(stream: DataFrame, model: CentreModel) -> DataFrame:
@@ -214,12 +217,13 @@ def score_stream(stream: DataFrame, model: CentreModel) -> DataFrame:
 
 
 def score_stream_by_cluster(spark: SparkSession, data_dir: str, model_id: str = "bigram-k10-a",
-                            cluster: int = 0, source_path: str | None = None) -> DataFrame:
+                            cluster: int = 0, source_path: str | None = None,
+                            work: str | None = None) -> DataFrame:
     """Feed posts whose nearest centre is ``cluster``, scored as a stream."""
     from quillspark.plans.clustering import saved_model
     model = saved_model(spark, data_dir, model_id)   # loaded once, before the stream
     model.check_cluster(cluster)
-    work = fresh_dir(spark, "score-stream")
+    work = work or fresh_dir(spark, "score-stream")
     scored = score_stream(feed_stream(spark, data_dir, source_path), model).where(
         F.col("cluster") == cluster).select("id", "batch_id", "text", "cluster", "distance")
     run_to_end(scored.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
@@ -227,11 +231,12 @@ def score_stream_by_cluster(spark: SparkSession, data_dir: str, model_id: str =
 
 
 def cluster_counts_per_batch_stream(spark: SparkSession, data_dir: str, model_id: str = "bigram-k10-a",
-                                    source_path: str | None = None) -> DataFrame:
+                                    source_path: str | None = None,
+                                    work: str | None = None) -> DataFrame:
     """Posts per (feed batch, nearest cluster), counted in each micro-batch."""
     from quillspark.plans.clustering import saved_model
     model = saved_model(spark, data_dir, model_id)
-    work = fresh_dir(spark, "cluster-counts")
+    work = work or fresh_dir(spark, "cluster-counts")
 
     def count(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.groupBy("batch_id", "cluster").agg(F.count(F.lit(1)).alias("posts")),
@@ -279,12 +284,14 @@ def keyed_stream_upsert_batch_keys(spark: SparkSession, data_dir: str, cap: int
 
 
 def publish_feed(stream: DataFrame, topic_root: str, checkpoint: str, topic: str = "tweets",
-                 cap: int | None = None, pretty: bool = True, trigger: str | None = None) -> None:
+                 cap: int | None = None, pretty: bool = True, trigger: str | None = None,
+                 broker: dict | None = None) -> None:
     """Publish feed rows as JSON messages with a null key; optional per-batch cap.
 
     The source batch and post id travel as message headers.  Each
     micro-batch is written whole or fails whole; a replayed micro-batch
-    rewrites the same output.
+    rewrites the same output.  With ``broker`` options, such as
+    ``kafka.bootstrap.servers``, messages go there instead of to ``topic_root``.
     """
     from quillspark.streaming.topic_sink import publish
 
@@ -293,7 +300,7 @@ def publish_feed(stream: DataFrame, topic_root: str, checkpoint: str, topic: str
         value = struct_to_json(F.struct(*[F.col(c) for c in FEED_COLUMNS]), pretty=pretty)
         messages = rows.select(F.lit(None).cast("string").alias("key"), value.alias("value"),
                                "batch_id", "id")
-        publish(messages, topic, topic_root, epoch)
+        publish(messages, topic, topic_root, epoch, broker)
 
     query = start(stream.writeStream.foreachBatch(send), checkpoint, trigger)
     query.awaitTermination()
@@ -302,20 +309,22 @@ def publish_feed(stream: DataFrame, topic_root: str, checkpoint: str, topic: str
 
 
 def publish_stream_to_topic(spark: SparkSession, data_dir: str, topic: str = "tweets",
-                            cap: int | None = None, source_path: str | None = None) -> DataFrame:
+                            cap: int | None = None, source_path: str | None = None,
+                            work: str | None = None) -> DataFrame:
     """Publish the feed stream to a topic as indented JSON; the messages read back."""
     from quillspark.streaming.topic_sink import read_published
-    work = fresh_dir(spark, "publish")
+    work = work or fresh_dir(spark, "publish")
     publish_feed(feed_stream(spark, data_dir, source_path), f"{work}/topic", f"{work}/_checkpoint",
                  topic, cap, pretty=True)
     return read_published(spark, f"{work}/topic").select("topic", "batch_id", "id", "key", "value")
 
 
 def topic_stream_sink(spark: SparkSession, data_dir: str, topic: str = "tweets",
-                      source_path: str | None = None) -> DataFrame:
+                      source_path: str | None = None,
+                      work: str | None = None) -> DataFrame:
     """Write the feed stream to a topic as compact JSON with a null key; read it back."""
     from quillspark.streaming.topic_sink import read_published
-    work = fresh_dir(spark, "topic-sink")
+    work = work or fresh_dir(spark, "topic-sink")
     publish_feed(feed_stream(spark, data_dir, source_path), f"{work}/topic", f"{work}/_checkpoint",
                  topic, None, pretty=False)
     return read_published(spark, f"{work}/topic").select("topic", "id", "key", "value")
@@ -342,7 +351,8 @@ POST_TEXT_STREAM_SQL = "SELECT id, text FROM feed_posts"
 ARCHIVE_LINE_SCHEMA = "file_name string, line_no bigint, value string, batch_id bigint, landed_at timestamp"
 
 
-def archive_row_count_stream(spark: SparkSession, data_dir: str, source_path: str | None = None) -> DataFrame:
+def archive_row_count_stream(spark: SparkSession, data_dir: str, source_path: str | None = None,
+                             work: str | None = None) -> DataFrame:
     """Lines per collector batch counted as the archive streams in, plus the total.
 
     Each micro-batch's line count is also published as an observed metric
@@ -350,7 +360,7 @@ def archive_row_count_stream(spark: SparkSession, data_dir: str, source_path: st
     batch id and a null-batch row with the total, as the batch job does.
     """
     from quillspark.tables import ARCHIVE_LINES
-    work = fresh_dir(spark, "archive-count")
+    work = work or fresh_dir(spark, "archive-count")
     source = source_path
     if source is None:
         source = fresh_dir(spark, "archive-landing")

@@ -2,49 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quillspark.operators.joins import join_small
-from quillspark.session import fresh_dir, ship_package
+from quillspark.session import fresh_dir
 from quillspark.streaming.feed_jobs import feed_stream
 from quillspark.sources.files import files_per_trigger
 from quillspark.streaming.replay import land_in_order
 from quillspark.streaming.runner import read_epochs, run_to_end, write_epoch
 from quillspark.tables import KV_UPDATES, read_table
 
-DEDUPE_SCHEMA = "id long, batch_id long, created_at timestamp, text string"
-
+def write_first_arrivals(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Write each post id once, at its first arrival, to ``out``.
 
-def _first_arrival(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Emit an id once: the earliest batch among its rows the first time it
-    # is seen; afterwards the state marks it as delivered.
-    if state.exists:
-        return
-    batch = pd.concat(list(rows))
-    first = batch.sort_values("batch_id", kind="stable").head(1)
-    state.update((True,))
-    yield first[["id", "batch_id", "created_at", "text"]]
+    The stream's state keeps every id's first row and the times of the first and
+    the latest micro-batch that had the id.  An id is new when these are equal.
+    """
+    now = F.current_timestamp()   # one value per micro-batch, the same when it is repeated
+    first = F.min(F.struct("batch_id", "created_at", "text"))
+    seen = stream.withColumn("now", now).groupBy("id").agg(
+        first.alias("first"), F.min("now").alias("since"), F.max("now").alias("latest"))
 
+    def emit(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.where("since = latest").select("id", "first.*"), out, epoch)
 
-def dedupe_first_arrival(stream: DataFrame) -> DataFrame:
-    """Each post id once, at its first arrival; seen ids live in checkpointed state."""
-    ship_package(stream.sparkSession)
-    return stream.select("id", "batch_id", "created_at", "text").groupBy("id").applyInPandasWithState(
-        _first_arrival, DEDUPE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    run_to_end(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
 
 
-def stream_dedupe_posts(spark: SparkSession, data_dir: str, source_path: str | None = None) -> DataFrame:
+def stream_dedupe_posts(spark: SparkSession, data_dir: str, source_path: str | None = None,
+                        work: str | None = None) -> DataFrame:
     """Redelivered feed posts dropped; every id kept at its first arrival."""
-    work = fresh_dir(spark, "dedupe")
-    out = dedupe_first_arrival(feed_stream(spark, data_dir, source_path))
-    run_to_end(out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/rows"),
-               f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/rows")
+    work = work or fresh_dir(spark, "dedupe")
+    write_first_arrivals(feed_stream(spark, data_dir, source_path), f"{work}/rows", f"{work}/_checkpoint")
+    return read_epochs(spark, f"{work}/rows").drop("epoch")
 
 
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, lang string, posts bigint"
@@ -81,7 +71,7 @@ def windowed_counts(stream: DataFrame, out: str, checkpoint: str, window_seconds
         if w_prev is not None:
             w = F.greatest(w, F.lit(w_prev))
         limits = per_batch.withColumn("w", w).select("batch_id", "w")
-        rows = join_small(batch, limits, ["batch_id"])
+        rows = batch.join(limits, "batch_id")
         on_time = rows.where(F.col("w").isNull() | (F.col("created_at") > F.col("w") - lateness))
         counts = on_time.groupBy(
             F.window("created_at", f"{window_seconds} seconds").start.alias("window_start"), "lang").agg(
@@ -125,9 +115,9 @@ def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def windowed_language_counts_stream(spark: SparkSession, data_dir: str,
-                                    source_path: str | None = None) -> DataFrame:
+                                    source_path: str | None = None, work: str | None = None) -> DataFrame:
     """Hourly event-time counts per language over the feed stream, late rows dropped."""
-    work = fresh_dir(spark, "windowed")
+    work = work or fresh_dir(spark, "windowed")
     windowed_counts(feed_stream(spark, data_dir, source_path), f"{work}/counts", f"{work}/_checkpoint")
     return read_window_counts(spark, f"{work}/counts").select("window_start", "lang", "posts")
 
