@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -98,11 +99,12 @@ def tokenize(docs: DataFrame, ranks: str) -> DataFrame:
             .mapInArrow(run, f"doc_id {id_type}, digest bigint, curve bigint, ids binary"))
 
 
-def pack_documents(docs: DataFrame, ranks: str, folder: str, length: int = LENGTH) -> DataFrame:
-    """Pieces of documents in sequences: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
+def pack_documents(docs: DataFrame, ranks: str, folder: str, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
+    """Pieces of documents in sequences: doc_id, start, length, doc_tokens, sequence_id, offset, ids_crc32, ids.
 
-    ids holds little-endian unsigned 32-bit numbers.  A null text is an empty one
-    and has only the closing id.  The tokenized corpus is written to ``folder``,
+    ids holds little-endian unsigned 32-bit numbers; without ``with_ids`` only
+    their checksum leaves the tasks.  A null text is an empty one and has only
+    the closing id.  The tokenized corpus is written to ``folder``,
     a new one in shared storage, so that the sort does not tokenize again.
     """
     ship_package(docs.sparkSession)
@@ -116,20 +118,23 @@ def pack_documents(docs: DataFrame, ranks: str, folder: str, length: int = LENGT
                 ids, start = np.frombuffer(stored.as_buffer(), "<u2").astype("<u4"), 0
                 while start < len(ids):
                     taken = min(length - offset, len(ids) - start)
-                    rows.append((doc, start, taken, len(ids), sequence, offset, ids[start:start + taken].tobytes()))
+                    piece = ids[start:start + taken].tobytes()
+                    rows.append((doc, start, taken, len(ids), sequence, offset, zlib.crc32(piece),
+                                 piece if with_ids else None))
                     start, offset = start + taken, offset + taken
                     if offset == length:
                         sequence, offset = sequence + 1, 0
-            names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-            types = [batch.schema.field("doc_id").type, *[pa.int64()] * 5, pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, types)], names)
+            names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
+            types = [batch.schema.field("doc_id").type, *[pa.int64()] * 6, pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 8, types)], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     tokens = docs.sparkSession.read.parquet(folder)
     order = ["curve", "doc_id", "digest"]
-    return (tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
-            .mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, "
-                             "sequence_id bigint, offset bigint, ids binary"))
+    pieces = (tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+              .mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, "
+                               "sequence_id bigint, offset bigint, ids_crc32 bigint, ids binary"))
+    return pieces if with_ids else pieces.drop("ids")
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -140,5 +145,4 @@ def document_sequences(spark: SparkSession, data_dir: str, tokenizers: str | Non
 def packed_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of ``pack_documents`` with a checksum in place of the ids."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
-    return (pack_documents(docs, ranks, fresh_dir(docs.sparkSession, "tokens"))
-            .withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_documents(docs, ranks, fresh_dir(docs.sparkSession, "tokens"), with_ids=False)
