@@ -146,13 +146,16 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+def _id_lists(found: list[bytes]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+
+
 def encode(text: Column, model: str) -> Column:
     """Piece ids as array<int>; ``model`` is a path that every executor can read."""
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        found = load_pieces(model).encode_all(texts.to_pylist())
-        offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+        return _id_lists(load_pieces(model).encode_all(texts.to_pylist()))
     return run(text)
 
 
@@ -173,9 +176,17 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     alike, so only texts holding that character do not come back exactly.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", text_or_empty().alias("text")).withColumn("ids", encode(F.col("text"), model))
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                       (decode(F.col("ids"), model) == F.col("text")).alias("restored"))
+
+    # Decoded where they were encoded, so that neither ids nor texts travel twice.
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
+    def both_ways(column: pa.Array) -> pa.Array:
+        pieces, texts = load_pieces(model), column.to_pylist()
+        found = pieces.encode_all(texts)
+        restored = [pieces.decode(np.frombuffer(x, "<i4")) == text for x, text in zip(found, texts)]
+        return pa.StructArray.from_arrays([_id_lists(found), pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    return (docs.select("doc_id", both_ways(text_or_empty()).alias("e"))
+            .select("doc_id", "e.ids", F.size("e.ids").alias("n_tokens"), "e.restored"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
