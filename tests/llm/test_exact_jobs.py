@@ -129,6 +129,9 @@ def test_pieces_equal_the_library(docs, tokenizers):
     library = SentencePieceProcessor(model_file=path)
     for text, row in by_text(piece_encoding.encode_documents(docs, path), docs):
         assert row["ids"] == library.encode(text) and row["restored"]
+    text = F.coalesce("text", F.lit(""))
+    again = docs.select(text.alias("text"), piece_encoding.decode(piece_encoding.encode(text, path), path).alias("back"))
+    assert again.where("text <> back").count() == 0
 
 
 def test_packing(docs, scratch, tokenizers):
@@ -138,7 +141,7 @@ def test_packing(docs, scratch, tokenizers):
     held, filled = {}, {}
     for p in pieces:
         ids = np.frombuffer(p["ids"], "<u4").tolist()
-        assert len(ids) == p["length"]
+        assert len(ids) == p["length"] and zlib.crc32(p["ids"]) == p["ids_crc32"]
         held.setdefault(p["doc_id"], {})[p["start"], p["sequence_id"]] = ids
         filled.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
     for doc_id, text in docs.select("doc_id", "text").distinct().collect():
