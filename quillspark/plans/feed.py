@@ -94,12 +94,6 @@ def per_batch_cap(spark: SparkSession, data_dir: str, m: int = 50) -> DataFrame:
     return cap_per_batch(feed(spark, data_dir), m).select("batch_id", "rank", "id", "text")
 
 
-def stream_batch_preview_table(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The preview rows every batch shows, computed over the whole table."""
-    return cap_per_batch(feed(spark, data_dir), n, [F.col("id").asc()]).select(
-        "batch_id", "rank", "id", "text")
-
-
 def batch_totals(df: DataFrame) -> DataFrame:
     """Rows per batch and the rows in all earlier batches."""
     from quillspark.operators.ranking import prefix_sum

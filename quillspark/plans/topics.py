@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from quillspark.functions import compute_once
 from quillspark.functions import json as J
-from quillspark.functions.text import decode_utf8, is_valid_utf8
+from quillspark.functions.text import is_valid_utf8
 from quillspark.session import fresh_dir, ship_package
 from quillspark.sources.topics import envelope
 from quillspark.tables import CONSUMER_OFFSETS, TOPIC_RECORDS, read_table
@@ -30,13 +30,6 @@ def topic_envelopes_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("topic", "partition", "offset", envelope(df).alias("envelope"))
 
 
-def topic_stream_decode_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with key and value decoded to text (the batch form of the stream)."""
-    df = records(spark, data_dir)
-    return df.select("topic", "partition", "offset", "timestamp",
-                     decode_utf8(F.col("key")).alias("key"), decode_utf8(F.col("value")).alias("value"))
-
-
 def payload_status(df: DataFrame) -> DataFrame:
     """Add ``status``: tombstone, bad_utf8, malformed or ok, and the decoded text."""
     text = F.col("value").cast("string")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.json import row_to_json, struct_to_json
-from quillspark.plans.feed import batch_row_order
+from quillspark.plans.feed import batch_row_order, batch_totals
 from quillspark.operators.model import CentreModel, assign
 from quillspark.operators.ranking import top_per_group
 from quillspark.session import fresh_dir
@@ -122,36 +122,24 @@ def collect_bounded(stream: DataFrame, archive: str, checkpoint: str, n: int,
     """Append whole batches to the archive until the running total passes n, then stop.
 
     A batch is kept when the rows of earlier kept batches number at most n.
-    Each micro-batch records how many rows it kept in a ledger (one row per
-    micro-batch, rewritten on replay), so the running total survives a
-    restart and a replayed micro-batch is not counted twice.
+    Each micro-batch records the running total after it in a ledger (one row,
+    rewritten on replay), so the total survives a restart and a replayed
+    micro-batch is not counted twice.
     """
     spark = stream.sparkSession
-    ledger_dir = f"{archive}_ledger"
-    ledger: dict[int, int] = {}
-    existing = read_epochs(spark, ledger_dir)
-    if existing is not None:
-        ledger.update({r["epoch"]: r["rows"] for r in existing.select("epoch", "rows").collect()})
+    ledger = f"{archive}_ledger"
     done = StopAfter()
 
     def collect(batch: DataFrame, epoch: int) -> None:
-        total = sum(rows for e, rows in ledger.items() if e < epoch)
-        # One row per feed batch in this trigger: a small table.
-        sizes = sorted((r["batch_id"], r["c"]) for r in
-                       batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("c")).collect())
-        kept_rows, last_kept = 0, None
-        for batch_id, rows in sizes:
-            if total + kept_rows > n:
-                break
-            kept_rows += rows
-            last_kept = batch_id
-        if last_kept is not None:
-            # Kept batches form a prefix of this trigger's batches.
-            chosen = batch.where(F.col("batch_id") <= last_kept)
-            write_archive_batches(_json_lines(chosen), archive, epoch)
-        write_epoch(spark.createDataFrame([(kept_rows,)], "rows long"), ledger_dir, epoch)
-        ledger[epoch] = kept_rows
-        if total + kept_rows > n or (sizes and last_kept != sizes[-1][0]):
+        total = spark.read.parquet(f"{ledger}/epoch={epoch - 1}").first()["total"] if epoch else 0
+        # Kept batches form a prefix of this trigger's batches.
+        kept = (batch_totals(batch).where(F.col("total_before") + total <= n)
+                .agg(F.max("batch_id").alias("last"), F.sum("rows").alias("rows")).first())
+        if kept["rows"]:
+            write_archive_batches(_json_lines(batch.where(F.col("batch_id") <= kept["last"])), archive, epoch)
+            total += kept["rows"]
+        write_epoch(spark.createDataFrame([(total,)], "total long"), ledger, epoch)
+        if total > n:
             done.set()   # only after this trigger's output is complete
 
     query = start(stream.writeStream.foreachBatch(collect), checkpoint, trigger)
@@ -248,10 +236,10 @@ def cluster_counts_per_batch_stream(spark: SparkSession, data_dir: str, model_id
 
 
 def store_stream_in_keyed_table(spark: SparkSession, data_dir: str, source_path: str | None = None,
-                                root: str | None = None) -> DataFrame:
+                                root: str | None = None, store: dict | None = None) -> DataFrame:
     """Upsert every feed row under its post id (one write per batch); scan after."""
     from quillspark.plans.keyed import keyed_posts_table
-    table = keyed_posts_table(spark, data_dir, root)
+    table = keyed_posts_table(spark, data_dir, root, store)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(F.col("id").cast("string").alias("id"),
