@@ -30,23 +30,30 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
             .where(F.col(rank_col) <= n))
 
 
-def prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
-               inclusive: bool = True, range_width: int = 1 << 16) -> DataFrame:
-    """Running sum of ``value_col`` over ascending ``order_col`` (unique per row).
+def _prefix(df: DataFrame, order_col: str, value_col: str, aggregate, inclusive: bool, range_width: int) -> DataFrame:
+    """Add ``_local``, the aggregate of earlier rows in a row's range, and ``_offset``, that of earlier ranges.
 
-    Rows are split into ranges of ``range_width`` order values.  Each range is
-    summed on its own, and range offsets come from the totals of earlier
-    ranges, a table with one row per range.
+    A range spans ``range_width`` order values, so the second window, which
+    has one task, sees one row per range.
     """
     ranged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(range_width)))
-    frame = (Window.partitionBy("_range").orderBy(order_col)
-             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(frame), F.lit(0)))
-    totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_range_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_range_total").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("_range", "_offset"), "_range")
-            .withColumn(out_col, (F.col("_local") + F.col("_offset")).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+    before = lambda w, last: w.rowsBetween(Window.unboundedPreceding, last)
+    within = before(Window.partitionBy("_range").orderBy(order_col), 0 if inclusive else -1)
+    offsets = (ranged.groupBy("_range").agg(aggregate(value_col).alias("_whole"))
+               .select("_range", aggregate("_whole").over(before(Window.orderBy("_range"), -1)).alias("_offset")))
+    return ranged.withColumn("_local", aggregate(value_col).over(within)).join(offsets, "_range").drop("_range")
+
+
+def prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
+               inclusive: bool = True, range_width: int = 1 << 16) -> DataFrame:
+    """Running sum of ``value_col`` over ascending ``order_col`` (unique per row)."""
+    total = F.coalesce("_local", F.lit(0)) + F.coalesce("_offset", F.lit(0))
+    return (_prefix(df, order_col, value_col, F.sum, inclusive, range_width)
+            .withColumn(out_col, total.cast("bigint")).drop("_local", "_offset"))
+
+
+def prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
+               inclusive: bool = True, range_width: int = 1 << 16) -> DataFrame:
+    """Running maximum of ``value_col`` over ascending ``order_col`` (unique per row); null before any value."""
+    return (_prefix(df, order_col, value_col, F.max, inclusive, range_width)
+            .withColumn(out_col, F.greatest("_local", "_offset")).drop("_local", "_offset"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.operators.ranking import prefix_max
 from quillspark.session import fresh_dir
 from quillspark.streaming.feed_jobs import feed_stream
 from quillspark.sources.files import files_per_trigger
@@ -12,6 +13,7 @@ from quillspark.streaming.replay import land_in_order
 from quillspark.streaming.runner import read_epochs, run_to_end, write_epoch
 from quillspark.tables import KV_UPDATES, read_table
 
+
 def write_first_arrivals(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Write each post id once, at its first arrival, to ``out``.
 
@@ -60,17 +62,13 @@ def windowed_counts(stream: DataFrame, out: str, checkpoint: str, window_seconds
     lateness = F.expr(f"INTERVAL {lateness_seconds} SECONDS")
 
     def count(batch: DataFrame, epoch: int) -> None:
-        seen = read_epochs(spark, marks)
-        w_prev = None
-        if seen is not None:
-            w_prev = seen.where(F.col("epoch") < epoch).agg(F.max("w")).first()[0]
+        # Each mark covers all micro-batches up to its own.
+        w_prev = spark.read.parquet(f"{marks}/epoch={epoch - 1}").first()["w"] if epoch else None
         per_batch = batch.groupBy("batch_id").agg(F.max("created_at").alias("mx"))
         # W of each feed batch: the latest time of all earlier batches.
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        w = F.max("mx").over(earlier)
+        limits = prefix_max(per_batch, "batch_id", "mx", "w", inclusive=False).select("batch_id", "w")
         if w_prev is not None:
-            w = F.greatest(w, F.lit(w_prev))
-        limits = per_batch.withColumn("w", w).select("batch_id", "w")
+            limits = limits.withColumn("w", F.greatest("w", F.lit(w_prev)))
         rows = batch.join(limits, "batch_id")
         on_time = rows.where(F.col("w").isNull() | (F.col("created_at") > F.col("w") - lateness))
         counts = on_time.groupBy(
