@@ -7,29 +7,32 @@ with their probability Jaccard similarity.  Firings later than all registers
 are never drawn.  Bands of registers propose pairs; a pair is a link if the
 sets of shingles are at least 0.8 alike; links form groups.
 
-Equal texts are one node from the start.  In a band's bucket each text is
-compared with the bucket's smallest one, and with the smallest among those that
-also share the next registers, so the work is linear in a bucket's size.  What
-texts in a bucket share weighs most in the smallest, so a text that is like any
-of them is like that one.
+Equal texts are one node from the start.  Being alike is not transitive, so a
+band's bucket is done only when every two of its texts have been compared or lie
+in one group.  Each round compares a bucket's texts with a few partners, those
+found in most buckets first: an original shares more bands with its copies than
+they do with each other, so one partner often joins a whole group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.llm.components import connected_components
 from quillspark.llm.documents import packed, read_documents, text_or_empty, unpacked
 from quillspark.llm.text_arrays import mix, shingles, slices, word_hashes
-from quillspark.session import fresh_dir, ship_package
+from quillspark.session import ship_package, stored
 
 WORDS = 5
 ALIKE = 0.8
 BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
+# Partners in a bucket grow by this factor from round to round.  Up to the most,
+# Spark picks them before it brings a bucket's rows together.
+GROWTH, MOST_PARTNERS = 8, 1000
 
 
 def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -49,8 +52,7 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGIST
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
-    """A row for each text: its number of shingles, a hash for each band, and one for each
-    band with the next three registers."""
+    """A row for each text: its number of shingles and a hash for each band."""
     rows, sizes = [], []
     for part in slices(texts):
         words, first = word_hashes(part)
@@ -61,13 +63,10 @@ def signatures(texts: pa.Array) -> np.ndarray:
             sizes.append(len(found))
     won = np.array(rows, np.uint64).reshape(-1, BANDS, ROWS)
 
-    def joined(values: np.ndarray) -> np.ndarray:
-        out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
-        for k in range(values.shape[2]):
-            out = mix(out + values[:, :, k])
-        return out.view(np.int64)
-
-    return np.hstack([np.array(sizes, np.int64).reshape(-1, 1), joined(won), joined(np.concatenate([won, np.roll(won, -1, 1)[:, :, :3]], 2))])
+    out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), won.shape[:2]).copy()
+    for k in range(ROWS):
+        out = mix(out + won[:, :, k])
+    return np.hstack([np.array(sizes, np.int64).reshape(-1, 1), out.view(np.int64)])
 
 
 def text_key(text: Column) -> Column:
@@ -84,39 +83,42 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return words.select("key", F.array_distinct(F.transform(starts, run)).alias("shingles"))
 
 
-def candidate_pairs(docs: DataFrame) -> DataFrame:
-    """key, other: different texts of like size that share a band; ``other`` is the smaller."""
+def band_members(texts: DataFrame) -> DataFrame:
+    """bucket, key, n (number of shingles) and root (the key itself) for each band of each different text."""
     @F.arrow_udf("array<bigint>")
     def bands(texts: pa.Array) -> pa.Array:
         rows = signatures(texts)
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
-    texts = docs.select(text_or_empty().alias("text")).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
-    rows = (texts.select(text_key(F.col("text")).alias("key"), bands("text").alias("bands"))
+    rows = (texts.where(r"text rlike '[^\\x20\\x09-\\x0D]'").select("key", bands("text").alias("bands"))
             .groupBy("key").agg(F.first("bands").alias("bands")))
-    table = fresh_dir(docs.sparkSession, "signatures")
-    rows.write.parquet(table)
-    members = (docs.sparkSession.read.parquet(table)
-               .select("key", F.get("bands", F.lit(0)).alias("n"),
-                       F.explode(F.slice("bands", 2, 2 * BANDS)).alias("bucket")))
-    first = (members.groupBy("bucket").agg(F.min(F.struct("n", "key")).alias("first"), F.count("*").alias("members"))
-             .where("members > 1").select("bucket", F.col("first.n").alias("m"), F.col("first.key").alias("other")))
-    # Sets whose sizes differ too much cannot be alike.
-    return (members.join(first, "bucket").where((F.col("key") != F.col("other")) & (F.col("m") >= ALIKE * F.col("n")))
-            .select("key", "other").distinct())
-
-
-def links(docs: DataFrame) -> DataFrame:
-    """a, b: keys of different texts whose shingle sets are at least 0.8 alike."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    pairs_at, sets_at = fresh_dir(spark, "pairs"), fresh_dir(spark, "shingles")
-    candidate_pairs(docs).write.parquet(pairs_at)
-    pairs = spark.read.parquet(pairs_at)
-    wanted = pairs.select("key").unionAll(pairs.select("other")).distinct()
-    texts = docs.select(text_or_empty().alias("text")).withColumn("key", text_key(F.col("text")))
-    shingle_sets(texts.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key")).write.parquet(sets_at)
-    sets = spark.read.parquet(sets_at)
+    return (stored(rows, "signatures")
+            .select(F.explode(F.slice("bands", 2, BANDS)).alias("bucket"), "key",
+                    F.get("bands", F.lit(0)).alias("n"), F.col("key").alias("root")))
+
+
+def unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets whose texts lie in more than one group."""
+    root = F.xxhash64("root")
+    several = members.groupBy("bucket").agg(F.min(root).alias("low"), F.max(root).alias("high")).where("low < high")
+    return members.join(several.select("bucket"), "bucket")
+
+
+def ranked(members: DataFrame) -> DataFrame:
+    """bucket, place and root: texts in many buckets come first, then small ones."""
+    held = members.groupBy("key").agg((-F.count("*")).alias("held"))
+    return members.join(held, "key").select("bucket", F.struct("held", "n", "key").alias("place"), "root")
+
+
+def first_partners(members: DataFrame, most: int) -> DataFrame:
+    """bucket, partner and partner_root of the first ``most`` texts in each bucket."""
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
+    return (members.withColumn("number", number).where(F.col("number") <= most)
+            .select("bucket", F.col("place").alias("partner"), F.col("root").alias("partner_root")))
+
+
+def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """a, b: the pairs (key, other) whose shingle sets are at least 0.8 alike."""
     both = (pairs.join(sets, "key")
             .join(sets.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other"))
     shared = F.size(F.array_intersect("shingles", "others"))
@@ -124,13 +126,39 @@ def links(docs: DataFrame) -> DataFrame:
             .select(F.col("key").alias("a"), F.col("other").alias("b")))
 
 
+def linked_texts(docs: DataFrame) -> DataFrame:
+    """node, root: the keys of texts linked to a different one, and the smallest key of their group."""
+    ship_package(docs.sparkSession)
+    texts = docs.select(text_or_empty().alias("text")).withColumn("key", text_key(F.col("text")))
+    members = stored(unsettled(band_members(texts)), "members")
+    wanted = members.select("key").distinct()
+    sets = stored(shingle_sets(texts.join(wanted, "key").groupBy("key").agg(F.first("text").alias("text"))), "shingles")
+    groups, most = members.select(F.col("key").alias("node"), "root").limit(0), 1
+    while not members.isEmpty():
+        members = stored(ranked(members), "ranked")
+        partners = stored(first_partners(members, most), "partners")
+        # Sets whose sizes differ too much cannot be alike.
+        pairs = (members.join(partners, "bucket").where("partner < place and partner_root <> root")
+                 .where(F.least("place.n", "partner.n") >= ALIKE * F.greatest("place.n", "partner.n"))
+                 .select(F.col("place.key").alias("key"), F.col("partner.key").alias("other")).distinct())
+        links = alike(stored(pairs, "pairs"), sets)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(links))
+        # A partner has met all others of its bucket.
+        left = (members.join(partners.select("bucket", F.col("partner").alias("place")), ["bucket", "place"], "left_anti")
+                .select("bucket", "place.key", "place.n"))
+        roots = groups.select(F.col("node").alias("key"), "root")
+        members = stored(unsettled(left.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))), "members")
+        most = min(GROWTH * most, MOST_PARTNERS)
+    return groups.where("node <> root")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, group_id (the smallest doc_id of its group) and group_size, for every row.
 
     Equal texts are in one group, those without words only with their equals; a
     null text is an empty one.  A document unlike all others is its own group.
     """
-    roots = connected_components(links(docs)).where("node <> root")
+    roots = linked_texts(docs)
     rows = (docs.select("doc_id", text_key(text_or_empty()).alias("node")).join(roots, "node", "left")
             .select("doc_id", F.coalesce("root", "node").alias("root")))
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
@@ -139,7 +167,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates."""
-    others = connected_components(links(docs)).where("node <> root").select(F.col("node").alias("key"))
+    others = linked_texts(docs).select(F.col("node").alias("key"))
     texts = (docs.select(packed(docs), text_key(text_or_empty()).alias("key"))
              .groupBy("key").agg(F.min_by("doc", F.struct("doc.doc_id")).alias("doc")))
     return unpacked(texts.join(others, "key", "left_anti"), docs)

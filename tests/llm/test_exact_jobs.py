@@ -187,6 +187,19 @@ def test_near_duplicates(spark, docs):
     assert kept.count() == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
 
 
+def test_copies_unlike_each_other_join_their_original(spark):
+    dice = np.random.default_rng(3)
+    original = [f"word{i}" for i in range(204)]  # made-up text
+    texts = [original]
+    for i in range(400):  # 180 of 220 runs shared with the original, about 160 of 240 with another copy
+        texts.append(list(original))
+        for k in dice.choice(np.arange(5, 199, 6), 4, replace=False):
+            texts[-1][k] = f"new{i}x{k}"
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.duplicate_groups(frame).collect()
+    assert {(r["group_id"], r["group_size"]) for r in rows} == {(0, 401)}
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(201, 1201, dtype=np.uint64)
     ones = np.ones(1000)
