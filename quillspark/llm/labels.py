@@ -14,7 +14,9 @@ def in_fold(folds: int, fold: int, column: str = "doc_id"):
 
 
 def sample_labels(labels: DataFrame, label: str, most: int) -> DataFrame:
-    """doc_id and ``label`` (0 or 1) of at most about ``most`` documents for each value.
+    """doc_id, ``label`` (0 or 1) and weight of at most about ``most`` documents for each value.
+
+    The weight is how many labelled documents of its value a sampled one stands for.
 
     Ids are taken by hash, so the sample is the same on every run.  Rows without
     an id or label are left out; a document labelled both ways is left out too.
@@ -24,7 +26,9 @@ def sample_labels(labels: DataFrame, label: str, most: int) -> DataFrame:
               .where("label = other").drop("other"))
     counts = {r["label"]: r["count"] for r in agreed.groupBy("label").count().collect()}
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
-    taken = F.lit(False)
+    taken, weight = F.lit(False), F.lit(1.0)
     for value, n in counts.items():
-        taken = taken | ((F.col("label") == value) & (part < min(PARTS, int(PARTS * most / n))))
-    return agreed.where(taken)
+        kept = min(PARTS, int(PARTS * most / n))
+        taken = taken | ((F.col("label") == value) & (part < kept))
+        weight = F.when(F.col("label") == value, PARTS / kept).otherwise(weight)
+    return agreed.where(taken).withColumn("weight", weight)

@@ -90,7 +90,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     known = sample_labels(labels.where(~in_fold(*HELD_OUT)), label, most)
     table = fresh_dir(spark, "quality-statistics")
     (docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(known), "doc_id")
-     .select(_statistics(F.col("text")).alias("x"), "label", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).alias("fold"))
+     .select(_statistics(F.col("text")).alias("x"), "label", "weight", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).alias("fold"))
      .coalesce(32).write.parquet(table))
     rows = spark.read.parquet(table)
     size = 5 + len(CLASSES)
@@ -103,10 +103,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((FOLDS, FEATURES + 1, FEATURES + 2))
         for batch in batches:
-            z, y, fold = model.features(_matrix(batch)), batch["label"].to_numpy(), batch["fold"].to_numpy()
+            z = model.features(_matrix(batch))
+            y, weight, fold = [batch[c].to_numpy() for c in ("label", "weight", "fold")]
             for f in range(FOLDS):
                 own = z[fold == f]
-                sums[f] += own.T @ np.column_stack([own, y[fold == f]])
+                sums[f] += (own * weight[fold == f, None]).T @ np.column_stack([own, y[fold == f]])
         yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
 
     # At most 32 partitions, each with sums of a fixed size.
@@ -127,11 +128,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = np.einsum("ij,ij->i", model.features(_matrix(batch)), model.weights[batch["fold"].to_numpy()])
-            yield pa.RecordBatch.from_arrays([pa.array(np.round(raw, 3)), batch["label"]], ["value", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(raw, 3)), batch["label"], batch["weight"]], ["value", "label", "weight"])
 
     # Rounded values: a few thousand rows at most.
-    bins = (rows.mapInArrow(unseen, "value double, label int").groupBy("value")
-            .agg(F.avg("label").alias("label"), F.count("*").alias("n")).orderBy("value").toPandas())
+    bins = (rows.mapInArrow(unseen, "value double, label int, weight double").groupBy("value")
+            .agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("n")).orderBy("value").toPandas())
     knots, levels = isotonic(*[bins[c].to_numpy(float) for c in ("value", "label", "n")])
     return model._replace(knots=knots, levels=levels)
 

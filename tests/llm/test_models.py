@@ -28,6 +28,13 @@ def test_toxicity_on_held_out_documents(spark, sf_small):
     assert ranked_right(spark, large, toxicity.document_toxicity(spark, large), "toxic") > 0.93
 
 
+def test_quality_is_calibrated_to_all_labels_not_the_sample(spark):
+    docs = spark.range(7000).selectExpr("id as doc_id", "'the same made-up text for all' as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 7 > 0) as quality")
+    model = quality_model.train(docs, labels, most=400)
+    assert model.levels.min() > 0.8 and model.levels.max() < 0.9  # six of seven are good
+
+
 def test_misspelt_words_share_their_subwords():
     good, bad = "kind words about the garden ", "you grumblewort you "
     import pyarrow as pa
