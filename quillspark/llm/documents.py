@@ -28,3 +28,9 @@ def packed(docs: DataFrame) -> Column:
 def unpacked(df: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``packed``, with the columns of ``docs`` in their order."""
     return df.select([F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
+
+
+def partitions_for(docs: DataFrame, each: int = 64 << 20) -> int:
+    """How many partitions hold about ``each`` bytes of text, and at least one for every core."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // each))

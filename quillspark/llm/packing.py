@@ -9,11 +9,8 @@ own stretch: only its last sequence is padded.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.llm.documents import read_documents, text_or_empty
+from quillspark.llm.documents import partitions_for, read_documents, text_or_empty
+from quillspark.llm.token_ids import encode, id_type, load_encoder, vocabulary_folder
 from quillspark.session import fresh_dir, ship_package
 
-RANKS = "byte_bpe_50k.tiktoken"
-# How the vocabulary splits text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END = 0                # id that closes each document
 LENGTH = 1024          # tokens in a sequence
 HASHED, DIMENSIONS, BITS = 64, 4, 12
 PARTITION_SHIFT = 1 << 36  # sequence ids of one partition
 
 
-@lru_cache(2)
-def load_encoder(path: str):
-    import tiktoken
-
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     """Position on the Hilbert curve of each row of integers below 2**bits.
 
@@ -80,42 +65,41 @@ def curve_position(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(grid.astype(np.int64), BITS)
 
 
-def tokenize(docs: DataFrame, ranks: str) -> DataFrame:
-    """doc_id, digest of the text, curve position and ids (two bytes each) of every row."""
+def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, digest of the text, curve position and ids (as ``id_type`` stores them) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks)
-        if encoder.n_vocab > 1 << 16:
-            raise ValueError("ids need more than two bytes")
+        encoder = load_encoder(vocabulary)
         for batch in batches:
-            found = [np.array([*encoder.encode_ordinary(t), END], "<u2")
-                     for t in batch["text"].to_pylist()]
+            found = [encode(encoder, t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["digest"], pa.array(curve_position(found), pa.int64()),
                  pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "digest", "curve", "ids"])
 
     text = docs.select("doc_id", text_or_empty().alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    key_type = docs.schema["doc_id"].dataType.simpleString()
     return (text.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-            .mapInArrow(run, f"doc_id {id_type}, digest bigint, curve bigint, ids binary"))
+            .mapInArrow(run, f"doc_id {key_type}, digest bigint, curve bigint, ids binary"))
 
 
-def pack_documents(docs: DataFrame, ranks: str, folder: str, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, folder: str, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
     """Pieces of documents in sequences: doc_id, start, length, doc_tokens, sequence_id, offset, ids_crc32, ids.
 
     ids holds little-endian unsigned 32-bit numbers; without ``with_ids`` only
     their checksum leaves the tasks.  A null text is an empty one and has only
-    the closing id.  The tokenized corpus is written to ``folder``,
-    a new one in shared storage, so that the sort does not tokenize again.
+    the closing id.  ``vocabulary`` is the tokenizer's folder.  The tokenized
+    corpus is written to ``folder``, a new one in shared storage, so that the
+    sort does not tokenize again.
     """
     ship_package(docs.sparkSession)
-    tokenize(docs, ranks).write.option("compression", "zstd").parquet(folder)
+    stored_type = id_type(load_encoder(vocabulary))
+    tokenize(docs, vocabulary).write.option("compression", "zstd").parquet(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, offset = TaskContext.get().partitionId() * PARTITION_SHIFT, 0
         for batch in batches:
             rows: list[tuple] = []
             for doc, stored in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                ids, start = np.frombuffer(stored.as_buffer(), "<u2").astype("<u4"), 0
+                ids, start = np.frombuffer(stored.as_buffer(), stored_type).astype("<u4"), 0
                 while start < len(ids):
                     taken = min(length - offset, len(ids) - start)
                     piece = ids[start:start + taken].tobytes()
@@ -128,21 +112,20 @@ def pack_documents(docs: DataFrame, ranks: str, folder: str, length: int = LENGT
             types = [batch.schema.field("doc_id").type, *[pa.int64()] * 6, pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 8, types)], names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    key_type = docs.schema["doc_id"].dataType.simpleString()
     tokens = docs.sparkSession.read.parquet(folder)
     order = ["curve", "doc_id", "digest"]
-    pieces = (tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
-              .mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, "
+    pieces = (tokens.repartitionByRange(partitions_for(docs), *order).sortWithinPartitions(*order).select("doc_id", "ids")
+              .mapInArrow(cut, f"doc_id {key_type}, start bigint, length bigint, doc_tokens bigint, "
                                "sequence_id bigint, offset bigint, ids_crc32 bigint, ids binary"))
     return pieces if with_ids else pieces.drop("ids")
 
 
-def document_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document packed; ``tokenizers`` is the vocabulary's folder (default: TOKENIZER_DIR)."""
-    return packed_digests(read_documents(spark, data_dir), tokenizers)
+def pack_texts(docs: DataFrame, tokenizers: str | None = None, with_ids: bool = True) -> DataFrame:
+    """``pack_documents`` with a new folder; ``tokenizers`` is the vocabulary's (default: TOKENIZER_DIR)."""
+    return pack_documents(docs, vocabulary_folder(tokenizers), fresh_dir(docs.sparkSession, "tokens"), with_ids=with_ids)
 
 
-def packed_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The pieces of ``pack_documents`` with a checksum in place of the ids."""
-    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
-    return pack_documents(docs, ranks, fresh_dir(docs.sparkSession, "tokens"), with_ids=False)
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document packed; a checksum stands for the ids of each piece."""
+    return pack_texts(read_documents(spark, data_dir), with_ids=False)

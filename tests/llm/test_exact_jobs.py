@@ -23,7 +23,7 @@ TEXTS = [
     "AKIA" + "Z9" * 8 + " " + "0a" * 20 + " api_key=" + "f" * 40, "token=" + "0a" * 20 + " AKIASHORT",
     "Licensed under the MIT License, GNU General Public License; cc by-nc mit license", "one two one two " * 9,
     "a b c d e f g h i j", "same\nsame\n\nsame", "same\nsame\n\nsame", "🙂 x#y | <b> $$$ " * 5,
-    "-----BEGIN RSA PRIVATE KEY-----", "secret_x passwd:=abcdefghijk"]
+    "-----BEGIN RSA PRIVATE KEY-----", "secret_x passwd:=abcdefghijk", "one text <|endoftext|> another"]
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +137,7 @@ def test_pieces_equal_the_library(docs, tokenizers):
 def test_packing(docs, scratch, tokenizers):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    pieces = packing.pack_documents(docs, os.path.join(tokenizers, packing.RANKS), f"{scratch}/tokens", 64).collect()
+    pieces = packing.pack_documents(docs, tokenizers, f"{scratch}/tokens", 64).collect()
     held, filled = {}, {}
     for p in pieces:
         ids = np.frombuffer(p["ids"], "<u4").tolist()
@@ -231,5 +231,5 @@ def test_empty_tables(docs, scratch, tokenizers):
             quality_rules.filter_documents(none), sharding.shard_documents(none, f"{scratch}/b"),
             near_duplicates.duplicate_groups(none), secret_scan.mask_secrets(none, f"{scratch}/c"),
             piece_encoding.encode_documents(none, os.path.join(tokenizers, piece_encoding.MODEL)),
-            packing.packed_digests(none, tokenizers)]):
+            packing.pack_texts(none, tokenizers)]):
         assert frame.count() == 0, i
