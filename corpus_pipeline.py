@@ -36,8 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in token sequences of fixed length."""
-    return packing.packed_digests(docs)
+    """Place every document in token sequences of fixed length; ``ids`` holds the tokens of each piece."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [
