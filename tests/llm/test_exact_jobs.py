@@ -142,14 +142,14 @@ def test_packing(docs, scratch, tokenizers):
     for p in pieces:
         ids = np.frombuffer(p["ids"], "<u4").tolist()
         assert len(ids) == p["length"] and zlib.crc32(p["ids"]) == p["ids_crc32"]
-        held.setdefault(p["doc_id"], {})[p["start"], p["sequence_id"]] = ids
+        held.setdefault(p["doc_id"], {})[p["start"], p["sequence_id"], p["offset"]] = ids
         filled.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
     for doc_id, text in docs.select("doc_id", "text").distinct().collect():
         parts = held[doc_id]
         copies = 2 if doc_id == 8 else 1
         want = library.encode(text or "", add_special_tokens=False).ids + [0]
         assert sum(map(len, parts.values())) == copies * len(want)
-        for (start, _), ids in parts.items():
+        for (start, *_), ids in parts.items():
             assert want[start:start + len(ids)] == ids
     for parts in filled.values():
         end = 0
