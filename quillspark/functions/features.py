@@ -5,8 +5,7 @@ remainder of Spark's 32-bit Murmur3 string hash (seed 42, over UTF-8 bytes)
 modulo the feature width.  Collisions add up; there is no weighting.
 
 A vector is kept as the ascending array of its terms' buckets, one entry per
-term.  That form needs no shuffle to build, and every product with a dense
-centre is one pass over the array inside the JVM.
+term.  That form needs no shuffle to build.
 """
 
 from __future__ import annotations
@@ -49,12 +48,6 @@ def squared_norm(buckets: Column) -> Column:
     return F.aggregate(buckets, start, step, lambda acc: acc["sq"].cast("double"))
 
 
-def dot_with(buckets: Column, centre: Column) -> Column:
-    """Dot product of a count vector with a dense centre (array of doubles)."""
-    return F.aggregate(buckets, F.lit(0.0).cast("double"),
-                       lambda acc, b: acc + F.element_at(centre, b + 1))
-
-
 def bucket_strings(buckets: Column) -> Column:
     """Buckets as strings, the vocabulary form used to build ML vectors."""
     return F.transform(buckets, lambda b: b.cast("string"))

@@ -37,8 +37,14 @@ def head_sample(lines: DataFrame, n: int = 5) -> DataFrame:
 
 
 def rows_per_batch(lines: DataFrame) -> DataFrame:
-    """Lines per collector batch, plus a total row with a null batch id."""
-    return lines.rollup("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    """Lines per collector batch, plus a total row with a null batch id (0 without lines)."""
+    return with_total(lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def with_total(per_batch: DataFrame) -> DataFrame:
+    """Counts per batch id and their sum under a null batch id."""
+    return per_batch.unionByName(per_batch.agg(F.lit(None).cast("bigint").alias("batch_id"),
+                                               F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")))
 
 
 def running_total(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Saved k-means models: validation, storage and nearest-centre scoring.
 
 A model is a small table ``(cluster, center)`` plus featurizer settings.  Its
-size is k x num_features, whatever the data, so scoring embeds the centres in
-the plan as constants: every task gets them with the plan,
+size is k x num_features, whatever the data, so every task gets all centres,
 and the scoring pass needs no join and no shuffle.
 """
 
@@ -11,15 +10,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillspark.functions import compute_once
-from quillspark.functions.features import HASH_SEED, NUM_FEATURES, dot_with, squared_norm
+from quillspark.functions.features import HASH_SEED, NUM_FEATURES
 from quillspark.functions.text import CODE_POINT
+from quillspark.session import ship_package
 
 SAVE_MODES = ("error", "ignore", "overwrite")
+BLOCK = 1024   # texts scored in one matrix product
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
@@ -108,45 +111,43 @@ def load_model(centres: DataFrame, model_id: str) -> CentreModel:
     return model_from_rows([r.asDict() for r in rows], model_id, bigram_unit=unit)
 
 
-def _centre_literal(centre: list[float]) -> Column:
-    # One SQL array of double literals (shortest round-trip text, "D"
-    # suffix): parsed once and folded to a constant by the optimizer.
-    return F.expr("array(" + ",".join(f"{float(x)!r}D" for x in centre) + ")")
+def nearest_centres(buckets: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre (the lowest of equal ones) and squared distance of each count vector.
 
-
-def distances(buckets: Column, model: CentreModel, norm: Column | None = None) -> Column:
-    """Array of squared Euclidean distances from a count vector to every centre.
-
-    ||x - c||^2 = ||x||^2 - 2 x.c + ||c||^2; pass ``norm`` when ||x||^2 is
-    already a column, so it is not recomputed per centre.
+    ||x - c||^2 = ||x||^2 - 2 x.c + ||c||^2, where one matrix product gives x.c
+    for all texts of a block and all centres.
     """
-    norm = norm if norm is not None else squared_norm(buckets)
-    return F.array(*[
-        norm - 2.0 * dot_with(buckets, _centre_literal(c)) + F.lit(model.norms[j])
-        for j, c in enumerate(model.centres)
-    ])
-
-
-def nearest(dist: Column) -> tuple[Column, Column]:
-    """(cluster, distance) of the smallest distance; the lowest id wins ties."""
-    best = F.array_min(dist)
-    return (F.array_position(dist, best) - 1).cast("int"), best
+    width, norms = centres.shape[1], (centres ** 2).sum(1)
+    # Equal centres must score equally, to the last bit: all but the first are left out.
+    first = np.sort(np.unique(centres, axis=0, return_index=True)[1])
+    ends, terms = buckets.offsets.to_numpy(), buckets.values.to_numpy(zero_copy_only=False)
+    cluster, distance = np.zeros(len(buckets), np.int32), np.zeros(len(buckets))
+    for at in range(0, len(buckets), BLOCK):
+        bounds = ends[at:at + BLOCK + 1]
+        rows = len(bounds) - 1
+        row = np.repeat(np.arange(rows), np.diff(bounds))
+        counts = np.bincount(row * width + terms[bounds[0]:bounds[-1]], minlength=rows * width).reshape(rows, width).astype(float)
+        away = (counts ** 2).sum(1)[:, None] - 2 * counts @ centres[first].T + norms[first]
+        best = away.argmin(1)
+        cluster[at:at + rows], distance[at:at + rows] = first[best], away[np.arange(rows), best]
+    return cluster, distance
 
 
 def assign(df: DataFrame, buckets_col: str, model: CentreModel,
-           cluster_col: str = "cluster", distance_col: str = "distance",
-           norm_col: str | None = None) -> DataFrame:
+           cluster_col: str = "cluster", distance_col: str = "distance") -> DataFrame:
     """Add the nearest cluster and its squared distance to each row.
 
-    Each expensive column (the vector's squared norm, the distance array) is
-    evaluated once per row.  Pass ``norm_col`` to reuse a norm column that
-    is already there.
+    Texts are scored in blocks (see ``nearest_centres``), so each is passed over
+    once however many centres there are.  The centres travel with the function,
+    not in the plan.
     """
-    b = F.col(buckets_col)
-    if norm_col is None:
-        df = compute_once(df, {"_norm": squared_norm(b)})
-    norm = F.col(norm_col or "_norm")
-    with_d = compute_once(df, {"_dist": distances(b, model, norm)})
-    cluster, best = nearest(F.col("_dist"))
-    scored = compute_once(with_d, {cluster_col: cluster, distance_col: best}).drop("_dist")
-    return scored if norm_col else scored.drop("_norm")
+    ship_package(df.sparkSession)
+    centres = np.array(model.centres)
+
+    @F.arrow_udf("struct<cluster: int, distance: double>")
+    def score(buckets: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(c) for c in nearest_centres(buckets, centres)], ["cluster", "distance"])
+
+    scored = compute_once(df, {"_nearest": score(F.coalesce(F.col(buckets_col), F.array().cast("array<int>")))})
+    return scored.select(*[F.col(f"`{c}`") for c in df.columns], F.col("_nearest.cluster").alias(cluster_col),
+                         F.col("_nearest.distance").alias(distance_col))

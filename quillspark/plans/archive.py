@@ -52,8 +52,13 @@ def archive_head_sample(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     return explore.head_sample(archive(spark, data_dir), n)
 
 
-def archive_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per collector batch, with a null-batch row holding the total."""
+def archive_row_count(spark: SparkSession, data_dir: str, source: str = "table") -> DataFrame:
+    """Lines per collector batch, with a null-batch row holding the total; ``stream`` reads wave by wave."""
+    if source == "stream":
+        from quillspark.streaming.feed_jobs import archive_row_count_stream
+        return archive_row_count_stream(spark, data_dir)
+    if source != "table":
+        raise ValueError("source must be 'table' or 'stream'")
     return explore.rows_per_batch(archive(spark, data_dir))
 
 

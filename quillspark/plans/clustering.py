@@ -17,7 +17,7 @@ from quillspark.operators.model import (
 from quillspark.operators.ranking import ranked_top, top_per_group
 from quillspark.session import fresh_dir, stored
 from quillspark.sources.archive import ARCHIVE_ORDER, earliest_copy_per_id, posts_with_text
-from quillspark.sources.files import path_exists
+from quillspark.sources.files import folder_names, path_exists
 from quillspark.tables import ARCHIVE_LINES, FEED_POSTS, MODEL_CENTRES, read_table
 
 log = logging.getLogger(__name__)
@@ -74,23 +74,36 @@ def save_model(spark: SparkSession, model: CentreModel, path: str, mode: str = "
 
     ``error`` refuses to touch an existing model, ``ignore`` leaves it as it
     is, ``overwrite`` replaces it.  Centres are stored with their cluster ids
-    and the featurizer settings they need.
+    and the featurizer settings they need.  Every save adds a version of its
+    own, which counts once it is complete, so readers find the old model until
+    then, and also if the write fails.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {SAVE_MODES}")
-    exists = path_exists(spark, path)
+    newest = latest_version(spark, path)
+    exists = newest > 0
     if exists and mode == "error":
         raise ModelError(f"a model is already saved at {path}")
     if exists and mode == "ignore":
         log.warning("kept the model already saved at %s", path)
         return False
-    model.to_frame(spark).coalesce(1).write.mode(
-        "overwrite" if mode == "overwrite" else "errorifexists").parquet(path)
+    # An attempt that failed may have left its folder; it was never read, so it is written over.
+    model.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/version={newest + 1}")
     return True
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest complete version of the model saved at ``path``; 0 without one."""
+    return max([int(name.removeprefix("version=")) for name in folder_names(spark, path)
+                if name.startswith("version=") and path_exists(spark, f"{path}/{name}/_SUCCESS")], default=0)
+
+
 def read_saved_model(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MODEL_SCHEMA).parquet(path).orderBy("model_id", "cluster")
+    """The newest complete version of a saved model."""
+    newest = latest_version(spark, path)
+    if not newest:
+        raise ModelError(f"no model is saved at {path}")
+    return spark.read.schema(MODEL_SCHEMA).parquet(f"{path}/version={newest}").orderBy("model_id", "cluster")
 
 
 def save_cluster_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
@@ -135,7 +148,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MO
     # One row per cluster: the total is a window over k rows.
     total = F.sum("posts").over(Window.partitionBy())
     return sizes.select("cluster", "posts",
-                        F.coalesce(F.col("posts") / total, F.lit(0.0)).alias("share"))
+                        F.coalesce(F.try_divide("posts", total), F.lit(0.0)).alias("share"))
 
 
 def cluster_cost(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -201,8 +214,8 @@ def cluster_drift_feed_vs_archive(spark: SparkSession, data_dir: str,
         F.sum("a").alias("a"), F.sum("f").alias("f"))
     # One row per cluster: side totals are windows over k rows.
     everything = Window.partitionBy()
-    a_share = F.coalesce(F.col("a") / F.sum("a").over(everything), F.lit(0.0))
-    f_share = F.coalesce(F.col("f") / F.sum("f").over(everything), F.lit(0.0))
+    a_share = F.coalesce(F.try_divide("a", F.sum("a").over(everything)), F.lit(0.0))
+    f_share = F.coalesce(F.try_divide("f", F.sum("f").over(everything)), F.lit(0.0))
     return counts.select("cluster", a_share.alias("archive_share"), f_share.alias("feed_share"),
                          (f_share - a_share).alias("drift"))
 
@@ -250,8 +263,13 @@ def kmeans_from_given_centres(spark: SparkSession, data_dir: str, model_id: str
 
 def train_model(spark: SparkSession, vectors: DataFrame, k: int = TRAIN_K,
                 max_iter: int = TRAIN_MAX_ITER, seed: int = 42, model_id: str = "trained",
-                num_features: int = NUM_FEATURES, unit: str = CODE_POINT) -> tuple[CentreModel, list[int]]:
-    """Fit k-means until no centre moves (or ``max_iter``); also return each cluster's size."""
+                num_features: int = NUM_FEATURES, unit: str = CODE_POINT) -> tuple[CentreModel | None, list[int]]:
+    """Fit k-means until no centre moves (or ``max_iter``); also return each cluster's size.
+
+    There is no model without vectors.
+    """
+    if vectors.isEmpty():
+        return None, []
     centres, _ = KM.train_kmeans(vectors, "buckets", k, max_iter, seed, num_features)
     model = CentreModel(centres, model_id, num_features, unit, HASH_SEED)
     sizes = {r["cluster"]: r["count"] for r in
@@ -265,13 +283,19 @@ def train_text_clusters(spark: SparkSession, data_dir: str, k: int = TRAIN_K,
                         examples: int = 100) -> DataFrame:
     """Train k-means on archive texts, save the model, list example texts.
 
-    Returns one row per centre with the number of training rows nearest it.
+    Returns one row per centre with the number of training rows nearest it; none,
+    and no saved model, without a text to train on.
     """
+    schema = T.StructType([T.StructField("cluster", T.IntegerType()),
+                           T.StructField("center", T.ArrayType(T.DoubleType())),
+                           T.StructField("size", T.LongType())])
     vectors = _persisted_archive_vectors(spark, data_dir, None)
     try:
         model, posts = train_model(spark, vectors, k, max_iter, seed)
     finally:
         vectors.unpersist()
+    if model is None:
+        return spark.createDataFrame([], schema)
     target = path or fresh_dir(spark, "trained-model")
     save_model(spark, model, target, mode)
     # Example texts per cluster: the posts with the smallest ids, at most
@@ -280,20 +304,17 @@ def train_text_clusters(spark: SparkSession, data_dir: str, k: int = TRAIN_K,
     for row in top_per_group(scored, ["cluster"], [F.col("id").asc()], examples).select(
             "cluster", "rank", "text").orderBy("cluster", "rank").collect():
         log.info("cluster %s example %s: %s", row["cluster"], row["rank"], row["text"])
-    schema = T.StructType([T.StructField("cluster", T.IntegerType()),
-                           T.StructField("center", T.ArrayType(T.DoubleType())),
-                           T.StructField("size", T.LongType())])
     return spark.createDataFrame(
         [(j, model.centres[j], posts[j]) for j in range(model.k)], schema)
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str, k_from: int = 2, k_to: int = 10,
                      max_iter: int = TRAIN_MAX_ITER, seed: int = 42) -> DataFrame:
-    """Training cost (sum of squared distances) of k-means for each k."""
+    """Training cost (sum of squared distances) of k-means for each k; no rows without texts."""
     vectors = _persisted_archive_vectors(spark, data_dir, None)
     rows = []
     try:
-        for k in range(k_from, k_to + 1):
+        for k in [] if vectors.isEmpty() else range(k_from, k_to + 1):
             centres, cost = KM.train_kmeans(vectors, "buckets", k, max_iter, seed, NUM_FEATURES)
             rows.append((k, len(centres), cost))
     finally:

@@ -101,13 +101,6 @@ def batch_totals(df: DataFrame) -> DataFrame:
     return prefix_sum(per_batch, "batch_id", "rows", "total_before", inclusive=False)
 
 
-def bounded_collect(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
-    """Which feed batches a collection bounded at n keeps (whole batches)."""
-    totals = batch_totals(feed(spark, data_dir))
-    return totals.select("batch_id", "rows", "total_before",
-                         (F.col("total_before") <= n).alias("kept"))
-
-
 def keyed_stream_upsert_batch_keys(spark: SparkSession, data_dir: str, cap: int = 50) -> DataFrame:
     """The row that survives per batch when the first ``cap`` rows share one key.
 
@@ -161,14 +154,6 @@ SELECT batch_id, rank, id, text FROM (
   FROM feed_posts) WHERE rank <= 50
 """
 
-BOUNDED_COLLECT_SQL = """
-SELECT batch_id, rows, total_before, total_before <= 10000 AS kept FROM (
-  SELECT batch_id, rows,
-         CAST(coalesce(sum(rows) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-              AS BIGINT) AS total_before
-  FROM (SELECT batch_id, count(*) AS rows FROM feed_posts GROUP BY 1))
-"""
-
 POST_CHAR_BIGRAMS_SQL = """
 WITH t AS (SELECT DISTINCT id, text FROM feed_posts WHERE text IS NOT NULL),
 g AS (

@@ -145,11 +145,14 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str
         F.col("offset") >= F.col("start")).select("topic", "partition", "offset", "timestamp")
     out = fresh_dir(spark, "resumed-records")
     read.write.parquet(out)
-    commits = starts.select(F.lit(group).alias("group_id"), "topic", "partition",
-                            F.col("end_offset").alias("committed_offset"),
-                            F.current_timestamp().alias("committed_at"))
+    written = spark.read.schema(read.schema).parquet(out)
+    # Only what was written counts as read, so records that arrive meanwhile come next time.
+    ends = written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    commits = starts.join(ends, ["topic", "partition"], "left").select(
+        F.lit(group).alias("group_id"), "topic", "partition", F.coalesce("end", "start").alias("committed_offset"),
+        F.current_timestamp().alias("committed_at"))
     commits.write.mode("errorifexists").parquet(commit_path or fresh_dir(spark, "offsets-commit"))
-    return spark.read.parquet(out)
+    return written
 
 
 # A string, a mark, or a number or word; white space between them is skipped.

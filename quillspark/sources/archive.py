@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions import compute_once
 from quillspark.functions import json as J
-from quillspark.sources.files import cluster_sized_listing
+from quillspark.sources.files import cluster_sized_listing, folder_names
 
 # Order in which the collector wrote lines: batch, then file, then line.
 ARCHIVE_ORDER = ["batch_id", "file_name", "line_no"]
@@ -82,17 +82,17 @@ def with_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def write_archive_text(lines: DataFrame, path: str) -> None:
-    """Write archive rows as text files, one file per ``file_name``.
+    """Write archive rows as text, a folder ``file_name=<escaped name>`` for each ``file_name``.
 
-    Lines of a file land in one task, in ``line_no`` order.  The folder
-    layout is ``file_name=<escaped name>/part-*.txt``.
+    Lines are dealt out by name and number, so a large file is written by
+    several tasks, each a part of it; the parts' names ascend.
     """
     # Many small files: keep at least one writer per core even when adaptive
     # execution would merge the (small) shuffle output into a single task.
     writers = max(lines.sparkSession.sparkContext.defaultParallelism,
                   lines.rdd.getNumPartitions())
     (lines.select("file_name", "line_no", "value")
-     .repartition(writers, "file_name")
+     .repartitionByRange(writers, "file_name", "line_no")
      .sortWithinPartitions("file_name", "line_no")
      .select("file_name", "value")
      .write.mode("errorifexists").partitionBy("file_name").text(path))
@@ -102,12 +102,20 @@ def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive written by ``write_archive_text`` back as lines.
 
     Files are read line by line in blocks, so a large one is never held whole.
-    A line's number follows from its block's place in the file and its place in
-    the block.  Carriage returns and blank lines stay part of the data.
+    Lines are counted per block; a line's number is its place in the block plus
+    the lines of all earlier blocks and parts, so no task sees all lines of a
+    file.  Carriage returns and blank lines stay part of the data.
     """
+    if not any(name.startswith("file_name=") for name in folder_names(spark, path)):
+        return spark.createDataFrame([], "file_name string, line_no bigint, value string")
     with cluster_sized_listing(spark):
         lines = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
-    placed = lines.select("file_name", "value", F.col("_metadata.file_block_start").alias("block"),
-                          F.monotonically_increasing_id().alias("place"))
-    in_file = Window.partitionBy("file_name").orderBy("block", "place")
-    return placed.select("file_name", (F.row_number().over(in_file) - 1).cast("bigint").alias("line_no"), "value")
+    # A block's lines are read in order by one task, so their ids are consecutive.
+    block = ["file_name", "part", "block"]
+    placed = lines.select("file_name", F.col("_metadata.file_name").alias("part"),
+                          F.col("_metadata.file_block_start").alias("block"),
+                          F.monotonically_increasing_id().alias("place"), "value")
+    upto = Window.partitionBy("file_name").orderBy("part", "block")
+    blocks = (placed.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+              .select(*block, (F.sum("lines").over(upto) - F.col("lines") - F.col("first")).alias("shift")))
+    return placed.join(blocks, block).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "value")

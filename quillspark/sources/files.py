@@ -36,13 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def data_files(spark: SparkSession, path: str) -> list:
-    """The data files directly below ``path``; none if it does not exist."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of all that is directly below ``path``; none if it does not exist."""
     if not path_exists(spark, path):
         return []
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
-    return [s.getPath() for s in listed if s.getPath().getName().startswith("part-")]
+    return [s.getPath().getName() for s in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
 
 
 def written_once(spark: SparkSession, path: str, make) -> DataFrame:

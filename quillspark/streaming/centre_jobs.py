@@ -13,7 +13,7 @@ from quillspark.operators.model import CentreModel
 from quillspark.plans.archive import utc_date
 from quillspark.plans.clustering import DEFAULT_MODEL, save_model, saved_model, with_buckets
 from quillspark.session import fresh_dir, ship_package
-from quillspark.streaming.feed_jobs import feed_stream
+from quillspark.streaming.feed_jobs import feed_streams
 from quillspark.streaming.runner import read_epochs, run_to_end, write_epoch
 
 # One row per cluster: its centre and weight before ``day``, and what the posts
@@ -118,7 +118,8 @@ def update_centres_from_stream(spark: SparkSession, data_dir: str, model_id: str
     """
     model = saved_model(spark, data_dir, model_id)
     work = work or fresh_dir(spark, "updated-centres")
-    rows = fold_stream(feed_stream(spark, data_dir, source_path), model, decay, work)
+    for stream in feed_streams(spark, data_dir, source_path):
+        rows = fold_stream(stream, model, decay, work)
     updated = CentreModel([r["center"] for r in rows], f"{model_id}-updated", model.num_features, model.bigram_unit)
     save_model(spark, updated, f"{work}/model", "overwrite")
     return spark.createDataFrame([(r["cluster"], r["center"], r["weight"]) for r in rows],

@@ -11,6 +11,7 @@ checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +21,36 @@ from quillspark.plans.feed import batch_row_order, batch_totals
 from quillspark.operators.model import CentreModel, assign
 from quillspark.operators.ranking import top_per_group
 from quillspark.session import fresh_dir
-from quillspark.sources.files import cluster_sized_listing, files_per_trigger
 from quillspark.sources.feed import FEED_COLUMNS, read_feed_stream
 from quillspark.sources.keyed import KeyedTable
-from quillspark.streaming.replay import land_in_order
+from quillspark.streaming.replay import replayed
 from quillspark.streaming.runner import StopAfter, read_epochs, run_to_end, start, write_epoch
-from quillspark.tables import FEED_POSTS, read_table
+from quillspark.tables import ARCHIVE_LINES, FEED_POSTS, read_table
 
 log = logging.getLogger(__name__)
 
+FILE_ROWS = 1_000_000   # lines of one batch id that one task writes
+LEDGER_SCHEMA = "total long, last long"
 
-def landed_feed(spark: SparkSession, data_dir: str, groups: int = 4) -> str:
-    """Replay the feed table as files in ascending batch order; returns the folder."""
-    path = fresh_dir(spark, "feed-landing")
-    land_in_order(read_table(spark, data_dir, FEED_POSTS), path, "batch_id", groups)
-    return path
 
+def feed_streams(spark: SparkSession, data_dir: str, source_path: str | None = None) -> Iterator[DataFrame]:
+    """The feed as a stream; run the job's query on each one in turn, with one checkpoint.
 
-def feed_stream(spark: SparkSession, data_dir: str, source_path: str | None = None) -> DataFrame:
-    return read_feed_stream(spark, source_path or landed_feed(spark, data_dir))
+    Files that a collector lands in ``source_path`` give one stream.  By default
+    the feed table is replayed, which gives one for each wave of batches.
+    """
+    if source_path:
+        yield read_feed_stream(spark, source_path)
+    else:
+        yield from replayed(read_table(spark, data_dir, FEED_POSTS), "batch_id")
 
 
 def feed_stream_source(spark: SparkSession, data_dir: str, source_path: str | None = None,
                        out: str | None = None) -> DataFrame:
     """Every feed row delivered once, through a file sink; the sink read back."""
     work = out or fresh_dir(spark, "feed-stream")
-    stream = feed_stream(spark, data_dir, source_path)
-    run_to_end(stream.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(stream.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/rows").select(*FEED_COLUMNS)
 
 
@@ -54,8 +58,9 @@ def post_text_stream(spark: SparkSession, data_dir: str, source_path: str | None
                      work: str | None = None) -> DataFrame:
     """Post id and text of every feed row, read as a stream."""
     work = work or fresh_dir(spark, "feed-text")
-    stream = feed_stream(spark, data_dir, source_path).select("id", "text")
-    run_to_end(stream.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(stream.select("id", "text").writeStream.format("parquet").option("path", f"{work}/rows"),
+                   f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/rows")
 
 
@@ -74,8 +79,8 @@ def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10,
         for row in kept.toLocalIterator():
             log.info("batch %s #%s: %s", row["batch_id"], row["rank"], row["text"])
 
-    run_to_end(feed_stream(spark, data_dir, source_path).writeStream.foreachBatch(preview),
-               f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(stream.writeStream.foreachBatch(preview), f"{work}/_checkpoint")
     return read_epochs(spark, f"{work}/preview").select("batch_id", "rank", "id", "text")
 
 
@@ -87,16 +92,24 @@ def write_archive_batches(lines: DataFrame, archive: str, epoch: int) -> None:
     """Write one micro-batch as JSON lines, one folder per batch id.
 
     The folders sit under ``epoch=<micro-batch>``; a replayed micro-batch
-    overwrites exactly its own folder.
+    overwrites exactly its own folder.  A batch id with more than
+    ``FILE_ROWS`` rows is spread over as many tasks and files as it needs.
     """
     writers = lines.sparkSession.sparkContext.defaultParallelism
-    (lines.repartition(writers, "batch_id").write.mode("overwrite")
-     .partitionBy("batch_id").text(f"{archive}/epoch={epoch}"))
+    # One row for each file's worth of lines at most.
+    large = (lines.groupBy("batch_id").count().where(F.col("count") > FILE_ROWS)
+             .select("batch_id", F.ceil(F.col("count") / FILE_ROWS).alias("files")))
+    part = F.pmod(F.xxhash64("line"), F.coalesce("files", F.lit(1)))
+    (lines.join(F.broadcast(large), "batch_id", "left").withColumn("part", part)
+     .repartition(writers, "batch_id", "part").select("batch_id", "line")
+     .write.mode("overwrite").partitionBy("batch_id").text(f"{archive}/epoch={epoch}"))
 
 
 def read_archive_batches(spark: SparkSession, archive: str) -> DataFrame:
-    with cluster_sized_listing(spark):
-        lines = spark.read.schema("value string, epoch int, batch_id bigint").text(archive)
+    """batch_id, id and line of everything written; no rows if nothing was."""
+    lines = read_epochs(spark, archive, "text", "value string, epoch int, batch_id bigint")
+    if lines is None:
+        return spark.createDataFrame([], "batch_id bigint, id bigint, line string")
     doc = F.try_parse_json(F.col("value"))
     return lines.select("batch_id", F.variant_get(doc, "$.id", "bigint").alias("id"),
                         F.col("value").alias("line"))
@@ -112,49 +125,70 @@ def archive_stream_sink(spark: SparkSession, data_dir: str, source_path: str | N
             return
         write_archive_batches(_json_lines(batch), f"{work}/archive", epoch)
 
-    run_to_end(feed_stream(spark, data_dir, source_path).writeStream.foreachBatch(sink),
-               f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(stream.writeStream.foreachBatch(sink), f"{work}/_checkpoint")
     return read_archive_batches(spark, f"{work}/archive")
 
 
-def collect_bounded(stream: DataFrame, archive: str, checkpoint: str, n: int,
-                    trigger: str | None = None) -> None:
-    """Append whole batches to the archive until the running total passes n, then stop.
+def collect_bounded(stream: DataFrame, keep: Callable[[DataFrame, int], None] | None, ledger: str, checkpoint: str,
+                    n: int, trigger: str | None = None) -> bool:
+    """Hand whole batches to ``keep`` until the running total passes n, then stop the stream.
 
     A batch is kept when the rows of earlier kept batches number at most n.
-    Each micro-batch records the running total after it in a ledger (one row,
-    rewritten on replay), so the total survives a restart and a replayed
-    micro-batch is not counted twice.
+    Each micro-batch records the running total after it and the last batch kept
+    in ``ledger`` (one row, rewritten on replay), so the total survives a restart
+    and a replayed micro-batch is not counted twice.  Returns whether the bound
+    has been passed.
     """
     spark = stream.sparkSession
-    ledger = f"{archive}_ledger"
     done = StopAfter()
 
     def collect(batch: DataFrame, epoch: int) -> None:
-        total = spark.read.parquet(f"{ledger}/epoch={epoch - 1}").first()["total"] if epoch else 0
+        total, last = tuple(spark.read.parquet(f"{ledger}/epoch={epoch - 1}").first()) if epoch else (0, None)
         # Kept batches form a prefix of this trigger's batches.
         kept = (batch_totals(batch).where(F.col("total_before") + total <= n)
                 .agg(F.max("batch_id").alias("last"), F.sum("rows").alias("rows")).first())
         if kept["rows"]:
-            write_archive_batches(_json_lines(batch.where(F.col("batch_id") <= kept["last"])), archive, epoch)
-            total += kept["rows"]
-        write_epoch(spark.createDataFrame([(total,)], "total long"), ledger, epoch)
+            if keep:
+                keep(batch.where(F.col("batch_id") <= kept["last"]), epoch)
+            total, last = total + kept["rows"], kept["last"]
+        write_epoch(spark.createDataFrame([(total, last)], LEDGER_SCHEMA), ledger, epoch)
         if total > n:
             done.set()   # only after this trigger's output is complete
 
     query = start(stream.writeStream.foreachBatch(collect), checkpoint, trigger)
     done.run_until_set(query)
+    return done.event.is_set()
 
 
 def collect_stream_to_archive(spark: SparkSession, data_dir: str, n: int = 10000,
                               source_path: str | None = None, out: str | None = None) -> DataFrame:
     """Collect the feed stream into a JSON-lines archive up to the bound; read it back."""
     work = out or fresh_dir(spark, "feed-collect")
-    collect_bounded(feed_stream(spark, data_dir, source_path), f"{work}/archive",
-                    f"{work}/_checkpoint", n)
+    keep = lambda batch, epoch: write_archive_batches(_json_lines(batch), f"{work}/archive", epoch)
+    for stream in feed_streams(spark, data_dir, source_path):
+        if collect_bounded(stream, keep, f"{work}/ledger", f"{work}/_checkpoint", n):
+            break
     return read_archive_batches(spark, f"{work}/archive")
 
 
+def bounded_collect(spark: SparkSession, data_dir: str, n: int = 10000, source_path: str | None = None,
+                    work: str | None = None) -> DataFrame:
+    """Which feed batches a collection bounded at n keeps: the stream runs until it stops itself.
+
+    Batches after that point are never read by it; their sizes come from the
+    feed's table (or ``source_path``) alone.
+    """
+    work = work or fresh_dir(spark, "feed-bound")
+    for stream in feed_streams(spark, data_dir, source_path):
+        if collect_bounded(stream.select("batch_id"), None, f"{work}/ledger", f"{work}/_checkpoint", n):
+            break
+    last = read_epochs(spark, f"{work}/ledger", schema=LEDGER_SCHEMA).agg(F.max("last")).first()[0]
+    feed = spark.read.parquet(source_path) if source_path else read_table(spark, data_dir, FEED_POSTS)
+    kept = F.coalesce(F.col("batch_id") <= F.lit(last).cast("bigint"), F.lit(False))
+    return batch_totals(feed).select("batch_id", "rows", "total_before", kept.alias("kept"))
+
+
 def micro_batch_apply(spark: SparkSession, data_dir: str, transform=None, trigger: str | None = None,
                       source_path: str | None = None, out: str | None = None) -> DataFrame:
     """Apply a table transform to every micro-batch and keep each batch's result.
@@ -169,13 +203,13 @@ def micro_batch_apply(spark: SparkSession, data_dir: str, transform=None, trigge
     def apply(batch: DataFrame, epoch: int) -> None:
         write_epoch(fn(batch).withColumn("epoch", F.lit(epoch)), f"{work}/out", epoch)
 
-    query = start(feed_stream(spark, data_dir, source_path).writeStream.foreachBatch(apply),
-                  f"{work}/_checkpoint", trigger)
-    if trigger:
-        query.processAllAvailable()
-        query.stop()
-    else:
-        query.awaitTermination()
+    for stream in feed_streams(spark, data_dir, source_path):
+        query = start(stream.writeStream.foreachBatch(apply), f"{work}/_checkpoint", trigger)
+        if trigger:
+            query.processAllAvailable()
+            query.stop()
+        else:
+            query.awaitTermination()
     return read_epochs(spark, f"{work}/out").drop("epoch")
 
 
@@ -184,13 +218,12 @@ def running_language_counts_stream(spark: SparkSession, data_dir: str,
                                    work: str | None = None) -> DataFrame:
     """Complete per-language counts after every micro-batch; the last one returned."""
     work = work or fresh_dir(spark, "running-langs")
-    counts = feed_stream(spark, data_dir, source_path).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("posts"))
-
     def emit(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, f"{work}/counts", epoch)
 
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(emit), f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        counts = stream.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"))
+        run_to_end(counts.writeStream.outputMode("complete").foreachBatch(emit), f"{work}/_checkpoint")
     written = read_epochs(spark, f"{work}/counts")
     last = written.agg(F.max("epoch")).first()[0]
     return written.where(F.col("epoch") == last).select("lang", "posts")
@@ -212,9 +245,10 @@ def score_stream_by_cluster(spark: SparkSession, data_dir: str, model_id: str =
     model = saved_model(spark, data_dir, model_id)   # loaded once, before the stream
     model.check_cluster(cluster)
     work = work or fresh_dir(spark, "score-stream")
-    scored = score_stream(feed_stream(spark, data_dir, source_path), model).where(
-        F.col("cluster") == cluster).select("id", "batch_id", "text", "cluster", "distance")
-    run_to_end(scored.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        scored = score_stream(stream, model).where(F.col("cluster") == cluster).select(
+            "id", "batch_id", "text", "cluster", "distance")
+        run_to_end(scored.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/rows")
 
 
@@ -230,8 +264,8 @@ def cluster_counts_per_batch_stream(spark: SparkSession, data_dir: str, model_id
         write_epoch(batch.groupBy("batch_id", "cluster").agg(F.count(F.lit(1)).alias("posts")),
                     f"{work}/counts", epoch)
 
-    scored = score_stream(feed_stream(spark, data_dir, source_path), model)
-    run_to_end(scored.writeStream.foreachBatch(count), f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(score_stream(stream, model).writeStream.foreachBatch(count), f"{work}/_checkpoint")
     return read_epochs(spark, f"{work}/counts").select("batch_id", "cluster", "posts")
 
 
@@ -246,8 +280,8 @@ def store_stream_in_keyed_table(spark: SparkSession, data_dir: str, source_path:
                             row_to_json(FEED_COLUMNS).alias("tweet_text"), "batch_id")
         table.write_batch(rows, epoch, F.col("batch_id"))
 
-    run_to_end(feed_stream(spark, data_dir, source_path).writeStream.foreachBatch(upsert),
-               f"{table.root}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(stream.writeStream.foreachBatch(upsert), f"{table.root}/_checkpoint")
     return table.scan()
 
 
@@ -266,8 +300,8 @@ def keyed_stream_upsert_batch_keys(spark: SparkSession, data_dir: str, cap: int
                              row_to_json(FEED_COLUMNS).alias("tweet_text"), "rank")
         table.write_batch(rows, epoch, F.col("rank"))
 
-    run_to_end(feed_stream(spark, data_dir, source_path).writeStream.foreachBatch(upsert),
-               f"{table.root}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        run_to_end(stream.writeStream.foreachBatch(upsert), f"{table.root}/_checkpoint")
     return table.scan()
 
 
@@ -302,8 +336,8 @@ def publish_stream_to_topic(spark: SparkSession, data_dir: str, topic: str = "tw
     """Publish the feed stream to a topic as indented JSON; the messages read back."""
     from quillspark.streaming.topic_sink import read_published
     work = work or fresh_dir(spark, "publish")
-    publish_feed(feed_stream(spark, data_dir, source_path), f"{work}/topic", f"{work}/_checkpoint",
-                 topic, cap, pretty=True)
+    for stream in feed_streams(spark, data_dir, source_path):
+        publish_feed(stream, f"{work}/topic", f"{work}/_checkpoint", topic, cap, pretty=True)
     return read_published(spark, f"{work}/topic").select("topic", "batch_id", "id", "key", "value")
 
 
@@ -313,11 +347,23 @@ def topic_stream_sink(spark: SparkSession, data_dir: str, topic: str = "tweets",
     """Write the feed stream to a topic as compact JSON with a null key; read it back."""
     from quillspark.streaming.topic_sink import read_published
     work = work or fresh_dir(spark, "topic-sink")
-    publish_feed(feed_stream(spark, data_dir, source_path), f"{work}/topic", f"{work}/_checkpoint",
-                 topic, None, pretty=False)
+    for stream in feed_streams(spark, data_dir, source_path):
+        publish_feed(stream, f"{work}/topic", f"{work}/_checkpoint", topic, None, pretty=False)
     return read_published(spark, f"{work}/topic").select("topic", "id", "key", "value")
 
 
+def archive_row_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Lines per collector batch counted as the archive streams in, and a null-batch row with the total."""
+    from quillspark.operators.explore import with_total
+    work = work or fresh_dir(spark, "archive-count")
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), f"{work}/counts", epoch)
+
+    for stream in replayed(read_table(spark, data_dir, ARCHIVE_LINES), "batch_id"):
+        run_to_end(stream.writeStream.foreachBatch(count), f"{work}/_checkpoint")
+    return with_total(read_epochs(spark, f"{work}/counts").groupBy("batch_id").agg(F.sum("rows").alias("rows")))
+
 
 # Reference SQL (DuckDB dialect) for stream jobs whose result is a plain table.
 FEED_STREAM_SOURCE_SQL = """
@@ -325,6 +371,14 @@ SELECT id, created_at, text, lang, "user", hashtags, in_reply_to_id, retweet_of_
 FROM feed_posts
 """
 
+BOUNDED_COLLECT_SQL = """
+SELECT batch_id, rows, total_before, total_before <= 10000 AS kept FROM (
+  SELECT batch_id, rows,
+         CAST(coalesce(sum(rows) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+              AS BIGINT) AS total_before
+  FROM (SELECT batch_id, count(*) AS rows FROM feed_posts GROUP BY 1))
+"""
+
 RUNNING_LANGUAGE_COUNTS_SQL = "SELECT lang, count(*) AS posts FROM feed_posts GROUP BY lang"
 
 STREAM_BATCH_PREVIEW_SQL = """
@@ -334,37 +388,3 @@ SELECT batch_id, rank, id, text FROM (
 """
 
 POST_TEXT_STREAM_SQL = "SELECT id, text FROM feed_posts"
-
-
-ARCHIVE_LINE_SCHEMA = "file_name string, line_no bigint, value string, batch_id bigint, landed_at timestamp"
-
-
-def archive_row_count_stream(spark: SparkSession, data_dir: str, source_path: str | None = None,
-                             work: str | None = None) -> DataFrame:
-    """Lines per collector batch counted as the archive streams in, plus the total.
-
-    Each micro-batch's line count is also published as an observed metric
-    (``archive_lines``) in the query's progress.  The result has one row per
-    batch id and a null-batch row with the total, as the batch job does.
-    """
-    from quillspark.tables import ARCHIVE_LINES
-    work = work or fresh_dir(spark, "archive-count")
-    source = source_path
-    if source is None:
-        source = fresh_dir(spark, "archive-landing")
-        land_in_order(read_table(spark, data_dir, ARCHIVE_LINES), source, "batch_id", 4)
-    stream = (spark.readStream.schema(ARCHIVE_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger(spark))
-              .parquet(source).observe("archive_lines", F.count(F.lit(1)).alias("rows")))
-
-    def count(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), f"{work}/counts", epoch)
-
-    query = start(stream.writeStream.foreachBatch(count), f"{work}/_checkpoint")
-    query.awaitTermination()
-    for progress in query.recentProgress:
-        log.info("micro-batch %s: %s", progress["batchId"], progress.get("observedMetrics"))
-    per_batch = read_epochs(spark, f"{work}/counts").groupBy("batch_id").agg(
-        F.sum("rows").cast("bigint").alias("rows"))
-    total = per_batch.agg(F.lit(None).cast("bigint").alias("batch_id"),
-                          F.sum("rows").cast("bigint").alias("rows"))
-    return per_batch.unionByName(total)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from quillspark.operators.ranking import prefix_max
 from quillspark.session import fresh_dir
-from quillspark.streaming.feed_jobs import feed_stream
-from quillspark.sources.files import files_per_trigger
-from quillspark.streaming.replay import land_in_order
+from quillspark.streaming.feed_jobs import feed_streams
+from quillspark.streaming.replay import replayed
 from quillspark.streaming.runner import read_epochs, run_to_end, write_epoch
 from quillspark.tables import KV_UPDATES, read_table
 
@@ -35,7 +34,8 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str, source_path: str | N
                         work: str | None = None) -> DataFrame:
     """Redelivered feed posts dropped; every id kept at its first arrival."""
     work = work or fresh_dir(spark, "dedupe")
-    write_first_arrivals(feed_stream(spark, data_dir, source_path), f"{work}/rows", f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        write_first_arrivals(stream, f"{work}/rows", f"{work}/_checkpoint")
     return read_epochs(spark, f"{work}/rows").drop("epoch")
 
 
@@ -116,28 +116,29 @@ def windowed_language_counts_stream(spark: SparkSession, data_dir: str,
                                     source_path: str | None = None, work: str | None = None) -> DataFrame:
     """Hourly event-time counts per language over the feed stream, late rows dropped."""
     work = work or fresh_dir(spark, "windowed")
-    windowed_counts(feed_stream(spark, data_dir, source_path), f"{work}/counts", f"{work}/_checkpoint")
+    for stream in feed_streams(spark, data_dir, source_path):
+        windowed_counts(stream, f"{work}/counts", f"{work}/_checkpoint")
     return read_window_counts(spark, f"{work}/counts").select("window_start", "lang", "posts")
 
 
 def kv_updates_stream_upsert(spark: SparkSession, data_dir: str, source_path: str | None = None,
-                             root: str | None = None) -> DataFrame:
+                             root: str | None = None, store: dict | None = None) -> DataFrame:
     """Apply the key/value change log as a stream, one merge per micro-batch."""
     from quillspark.plans.keyed import kv_table, latest_write_order
-    table = kv_table(spark, data_dir, root)
-    path = source_path
-    if path is None:
-        path = fresh_dir(spark, "kv-log")
-        land_in_order(read_table(spark, data_dir, KV_UPDATES), path, "written_at", 4)
-    schema = "key string, value int, version bigint, written_at timestamp"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger(spark)).parquet(path)
+    table = kv_table(spark, data_dir, root, store)
+    if source_path:
+        schema = "key string, value int, version bigint, written_at timestamp"
+        streams = iter([spark.readStream.schema(schema).parquet(source_path)])
+    else:
+        streams = replayed(read_table(spark, data_dir, KV_UPDATES), "written_at")
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # Each write carries its version; the table keeps the greatest per key,
         # so late or replayed writes never replace newer ones.
         table.write_batch(batch, epoch, latest_write_order())
 
-    run_to_end(stream.writeStream.foreachBatch(merge), f"{table.root}/_checkpoint")
+    for stream in streams:
+        run_to_end(stream.writeStream.foreachBatch(merge), f"{table.root}/_checkpoint")
     return table.scan()
 
 

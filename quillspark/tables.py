@@ -13,6 +13,7 @@ KV_UPDATES = "kv_updates"
 RING_EVENTS = "ring_events"
 MODEL_CENTRES = "model_centres"
 CONSUMER_OFFSETS = "consumer_offsets"
+TAIL_STARTS = "tail_starts"
 
 # Tables whose rows carry per-row work (parsing, featurizing); the rest are
 # small lookup tables.

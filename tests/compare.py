@@ -20,6 +20,11 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
+def land(rows, path: str) -> None:
+    """Add rows to a folder that a stream reads, as one file and so for one micro-batch."""
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

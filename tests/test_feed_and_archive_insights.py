@@ -14,9 +14,8 @@ from quillspark.plans.influence import influence
 from quillspark.sources.feed import FEED_SCHEMA, read_feed_stream
 from quillspark.streaming import topic_jobs
 from quillspark.streaming.centre_jobs import fold_stream
-from quillspark.streaming.replay import land_in_order
 from tests.brute import vector
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, land
 
 SQL_CASES = [
     (hashtags.hashtag_pairs, hashtags.HASHTAG_PAIRS_SQL),
@@ -81,7 +80,7 @@ def test_folding_days_over_a_restart_equals_one_pass(spark, scratch):
         "arrived_at", F.make_timestamp(F.lit(2026), F.lit(11), F.floor(F.col("id") / 10), F.lit(5), F.lit(0), F.lit(0)))
     start = [vector("ab"), vector("xy")]
     for part in ("id <= 20", "id > 20"):     # the second day is split between two runs
-        land_in_order(feed.where(part), f"{scratch}/feed")
+        land(feed.where(part), f"{scratch}/feed")
         got = fold_stream(read_feed_stream(spark, f"{scratch}/feed"), CentreModel([c.tolist() for c in start]), 0.5, f"{scratch}/work")
     centres, weights = np.array(start, float), np.ones(2)
     for some in texts.values():

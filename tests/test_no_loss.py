@@ -5,17 +5,22 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quillspark.functions import json as J
-from quillspark.operators.model import MODEL_SCHEMA, ModelError, load_model
+from quillspark.operators.model import MODEL_SCHEMA, CentreModel, ModelError, assign, load_model
+from quillspark.plans import topics
 from quillspark.plans.archive import flatten_type
+from quillspark.plans.clustering import read_saved_model, save_model
 from quillspark.plans.topics import indent_json
-from quillspark.sources.files import data_files, written_once
+from quillspark.sources.archive import read_archive_text, write_archive_text
+from quillspark.sources.files import written_once
 from quillspark.sources.topics import TOPIC_SCHEMA
-from quillspark.streaming.replay import land_in_order
-from quillspark.streaming.runner import read_epochs
-from quillspark.streaming.topic_jobs import kv_records, tail_topic
+from quillspark.streaming import feed_jobs, topic_jobs
+from quillspark.streaming.replay import land_in_waves
+from quillspark.streaming.topic_jobs import kv_records
+from tests.compare import duck_rows, land
 
 
 def test_indentation_keeps_numbers_and_strings():
@@ -47,18 +52,42 @@ def test_models_load_whole_or_fail(spark):
         load_model(spark.createDataFrame(rows, MODEL_SCHEMA), "m")
 
 
-def _records(spark, offsets, value=b"{}"):
-    return spark.createDataFrame([(None, value, "t", 0, o, None, 0) for o in offsets], TOPIC_SCHEMA)
+def _records(spark, offsets, topic="t", partition=0):
+    return spark.createDataFrame([(None, b"{}", topic, partition, o, None, 0) for o in offsets], TOPIC_SCHEMA)
 
 
-def test_tail_of_an_empty_topic_delivers_its_first_records(spark, scratch):
-    source, out = f"{scratch}/records", f"{scratch}/out"
-    _records(spark, []).write.parquet(source)
-    for offsets in ([0, 1], [2]):
-        land_in_order(_records(spark, offsets), source, "offset")
-        tail_topic(spark.readStream.schema(TOPIC_SCHEMA).parquet(source), out, f"{scratch}/check",
-                   _records(spark, []))
-    assert sorted(r["offset"] for r in read_epochs(spark, out).collect()) == [0, 1, 2]
+def test_partitions_that_appear_later_are_counted_whole(spark, scratch, sf_tiny):
+    source, work = f"{scratch}/records", f"{scratch}/work"
+    starts = spark.createDataFrame([("t", 0, 2)], "topic string, partition int, start bigint")
+    starts.write.parquet(f"{work}/starts")
+    run = lambda: {r["topic"]: r["messages"] for r in topic_jobs.count_topic_polls_resumable(
+        spark, sf_tiny, source_path=source, work=work).collect()}
+    land(_records(spark, range(5)), source)
+    assert run() == {"t": 3}
+    land(_records(spark, [5]).unionByName(_records(spark, range(4), partition=1)), source)
+    assert run() == {"t": 8} and run() == {"t": 8}
+    assert {tuple(r) for r in topic_jobs.committed_positions(spark, work).collect()} == {("t", 0, 6), ("t", 1, 4)}
+
+
+def test_tail_delivers_what_came_after_its_start(spark, sf_small, sf_tiny, scratch):
+    got = topic_jobs.tail_topic_latest(spark, sf_small).collect()
+    _, want = duck_rows(topic_jobs.TAIL_TOPIC_LATEST_SQL, sf_small)
+    assert sorted((r["topic"], r["partition"], r["offset"]) for r in got) == sorted(want)
+    source, late = f"{scratch}/records", 10 ** 9
+    for offsets in ([late, late + 1], [late + 2]):     # a restart goes on where the first run stopped
+        land(_records(spark, offsets, topic="tweets"), source)
+        rows = topic_jobs.tail_topic_latest(spark, sf_tiny, source_path=source, work=f"{scratch}/tail")
+    assert sorted(r["offset"] for r in rows.collect()) == [late, late + 1, late + 2]
+
+
+def test_commits_cover_what_was_written_and_no_more(spark, sf_small, scratch):
+    read = topics.resume_from_committed_offsets(spark, sf_small, commit_path=f"{scratch}/commit")
+    ends = {(r["topic"], r["partition"]): r["end"] for r in read.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end")).collect()}
+    commits = {(r["topic"], r["partition"]): r["committed_offset"] for r in spark.read.parquet(f"{scratch}/commit").collect()}
+    assert ends.items() <= commits.items()
+    left = topics.records(spark, sf_small).select("topic", "partition", "offset").collect()
+    assert not [r for r in left if r["offset"] >= commits.get((r["topic"], r["partition"]), 1 << 62)]
 
 
 def test_facts_of_the_first_start_survive_a_restart(spark, scratch):
@@ -72,11 +101,54 @@ def test_too_large_values_are_set_aside(spark):
     assert kv_records(rows).select("action").first()[0] == "bad"
 
 
-def test_landing_writes_many_whole_batches_in_order(spark, scratch):
-    rows = spark.range(4000).select((F.col("id") % 40).alias("batch_id"), "id")
-    land_in_order(rows, f"{scratch}/landed", groups=2)
-    files = data_files(spark, f"{scratch}/landed")
-    hadoop = spark._jsc.hadoopConfiguration()
-    by_age = sorted(files, key=lambda f: f.getFileSystem(hadoop).getFileStatus(f).getModificationTime())
-    held = [sorted({r[0] for r in spark.read.parquet(f.toString()).select("batch_id").collect()}) for f in by_age]
-    assert len(files) > 2 and sum(held, []) == list(range(40))
+def test_waves_ascend_and_grow_with_the_data(spark, scratch):
+    rows = spark.range(4000).select(F.when(F.col("id") % 40 > 0, F.col("id") % 40).alias("batch_id"), "id")
+    for parts, least in ((4, 4), (80, 20)):
+        path, seen = f"{scratch}/landed-{parts}", []
+        for _ in land_in_waves(rows.repartition(parts), path, "batch_id", fewest=least):
+            now = {r[0] or 0 for r in spark.read.parquet(path).select("batch_id").distinct().collect()}
+            seen.append(now - set().union(*seen))
+        assert len(seen) >= least and [b for wave in seen for b in sorted(wave)] == list(range(40))
+        assert spark.read.parquet(path).count() == 4000
+
+
+def test_large_batches_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feed_jobs, "FILE_ROWS", 100)
+    lines = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) as batch_id", "cast(id as string) as line")
+    feed_jobs.write_archive_batches(lines, f"{scratch}/archive", 0)
+    written = spark.read.text(f"{scratch}/archive").select("batch_id", F.col("_metadata.file_name").alias("file"), "value")
+    assert written.count() == written.select("value").distinct().count() == 3000
+    assert written.where("batch_id = 0").select("file").distinct().count() > 2
+
+
+def test_lines_are_numbered_over_blocks_and_parts(spark, scratch, monkeypatch):
+    rows = spark.range(5000).selectExpr("if(id < 4000, 'a/large', concat('b/', id % 7)) as file_name", "id as line_no",
+                                        "if(id % 50 = 0, '', concat(id, repeat(' x', 40), char(13))) as value")
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    rows = rows.withColumn("line_no", F.row_number().over(in_file) - 1)
+    write_archive_text(rows, f"{scratch}/text")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_archive_text(spark, f"{scratch}/text").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rows.collect()))
+    assert spark.read.text(f"{scratch}/text").where("file_name = 'a/large'").select("_metadata.file_name").distinct().count() > 1
+
+
+def test_a_failed_save_leaves_the_old_model(spark, scratch, monkeypatch):
+    path, old, new = f"{scratch}/model", CentreModel([[1.0]], num_features=1), CentreModel([[2.0]], num_features=1)
+    save_model(spark, old, path)
+    fails = lambda self, session: session.range(1).selectExpr("assert_true(id > 0, 'made to fail') as model_id")
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="made to fail"):
+        broken.setattr(CentreModel, "to_frame", fails)
+        save_model(spark, new, path, "overwrite")
+    assert read_saved_model(spark, path).first()["center"] == [1.0]
+    save_model(spark, new, path, "overwrite")
+    assert read_saved_model(spark, path).first()["center"] == [2.0]
+
+
+def test_equal_centres_go_to_the_first(spark):
+    rows = spark.createDataFrame([([0, 0, 2],), ([],), (None,), ([1],)], "b array<int>")
+    model = CentreModel([[9.0, 9.0, 9.0], [2.0, 0.0, 1.0], [0.0, 1.0, 0.0], [2.0, 0.0, 1.0]], num_features=3)
+    assert [(r["cluster"], r["distance"]) for r in assign(rows, "b", model).collect()] == [(1, 0.0), (2, 1.0), (2, 1.0), (2, 0.0)]

@@ -17,9 +17,11 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_scoring_stays_in_the_jvm(spark, sf_small):
-    text = plan(C.assign_nearest_centre(spark, sf_small))
-    assert "EvalPython" not in text and "PythonUDF" not in text
+def test_scoring_passes_over_a_text_once_and_centres_stay_out_of_the_plan(spark, sf_small):
+    texts = C.with_buckets(C.archive_text_rows(spark, sf_small), "text")
+    assert "Python" not in plan(texts)
+    few, many = [plan(C.assign_nearest_centre(spark, sf_small, m)) for m in ("bigram-k10-b", "bigram-k10-a")]
+    assert many.count("ArrowEvalPython") == 1 and abs(len(few) - len(many)) < 200
 
 
 def test_scan_reads_only_needed_columns_and_aggregates_partially(spark, sf_small):

@@ -13,16 +13,16 @@ from quillspark.functions import json as J
 from quillspark.plans import archive, keyed
 from quillspark.sources.archive import parse_archive
 from quillspark.streaming import feed_jobs, state_jobs, topic_jobs
-from quillspark.streaming.replay import land_in_order
 from quillspark.streaming.topic_sink import publish
 from quillspark.tables import FEED_POSTS, read_table
+from tests.compare import land
 
 
 def test_streams_go_on_where_they_stopped(spark, sf_tiny, scratch):
     feed = read_table(spark, sf_tiny, FEED_POSTS)
     cut = feed.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     for part in (F.col("batch_id") <= cut, F.col("batch_id") > cut):
-        land_in_order(feed.where(part), f"{scratch}/feed", groups=1)
+        land(feed.where(part), f"{scratch}/feed")
         run = lambda job, name: job(spark, sf_tiny, source_path=f"{scratch}/feed", work=f"{scratch}/{name}")
         first = run(state_jobs.stream_dedupe_posts, "dedupe")
         texts = run(feed_jobs.post_text_stream, "texts")
@@ -67,12 +67,22 @@ def test_text_projection_reads_the_feed_on_request(spark, sf_tiny):
     assert archive.post_text_projection(spark, sf_tiny, "feed").count() == read_table(spark, sf_tiny, FEED_POSTS).count()
 
 
-def test_broker_options_reach_reader_and_writer(monkeypatch):
+def test_broker_is_read_from_the_groups_positions(spark):
     session, options = MagicMock(), {"kafka.bootstrap.servers": "host:9092"}
-    topic_jobs.topic_stream(session, "", ["tweets"], options)
+    partition = lambda n: MagicMock(**{"partition.return_value": n})
+    described = {"t": MagicMock(**{"partitions.return_value": [partition(0), partition(1)]})}
+    admin = session._jvm.org.apache.kafka.clients.admin.AdminClient.create.return_value
+    admin.describeTopics.return_value.allTopicNames.return_value.get.return_value = described
+    starts = spark.createDataFrame([("t", 0, 42), ("other", 1, 7)], "topic string, partition int, start bigint")
+    next(topic_jobs.topic_streams(session, "", ["t"], options, starts=starts))
     session.readStream.format.assert_called_with("kafka")
-    reader = session.readStream.format.return_value.option.return_value.option.return_value
-    reader.option.assert_called_with("kafka.bootstrap.servers", "host:9092")
+    reader = session.readStream.format.return_value.options
+    reader.assert_called_with(**options)
+    reader.return_value.option.return_value.option.assert_called_with("startingOffsets", '{"t": {"0": 42, "1": -2}}')
+
+
+def test_broker_options_reach_the_writer(monkeypatch):
+    options = {"kafka.bootstrap.servers": "host:9092"}
     monkeypatch.setattr("quillspark.streaming.topic_sink._with_headers", lambda rows, topic: rows)
     rows = MagicMock()
     publish(rows, "tweets", None, 0, options)

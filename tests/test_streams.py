@@ -14,9 +14,8 @@ from quillspark.plans.clustering import saved_model
 from quillspark.streaming import feed_jobs as FJ
 from quillspark.streaming import state_jobs as SJ
 from quillspark.streaming import topic_jobs as TJ
-from quillspark.streaming.replay import land_in_order
 from quillspark.tables import FEED_POSTS, read_table
-from tests.compare import assert_same_rows, duck_rows
+from tests.compare import assert_same_rows, duck_rows, land
 
 SQL_CASES = [
     (FJ.feed_stream_source, FJ.FEED_STREAM_SOURCE_SQL),
@@ -27,6 +26,7 @@ SQL_CASES = [
     (SJ.kv_updates_stream_upsert, SJ.KV_UPDATES_STREAM_UPSERT_SQL),
     (TJ.count_topic_polls_resumable, TJ.COUNT_TOPIC_POLLS_SQL),
     (TJ.kv_topic_to_table, TJ.KV_TOPIC_TO_TABLE_SQL),
+    (FJ.bounded_collect, FJ.BOUNDED_COLLECT_SQL),
 ]
 
 
@@ -54,9 +54,9 @@ def test_archive_sink_survives_restart(spark, sf_small, scratch):
     feed = read_table(spark, sf_small, FEED_POSTS)
     source = f"{scratch}/feed"
     cut = feed.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    land_in_order(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    land(feed.where(F.col("batch_id") <= cut), source)
     FJ.archive_stream_sink(spark, sf_small, source_path=source, out=f"{scratch}/out")
-    land_in_order(feed.where(F.col("batch_id") > cut), source, groups=2)
+    land(feed.where(F.col("batch_id") > cut), source)
     result = FJ.archive_stream_sink(spark, sf_small, source_path=source, out=f"{scratch}/out")
     rows = result.collect()
     assert sorted((r["batch_id"], r["id"]) for r in rows) == _feed_rows(spark, sf_small)
@@ -67,7 +67,7 @@ def test_archive_sink_survives_restart(spark, sf_small, scratch):
 def test_collect_keeps_whole_batches_up_to_bound(spark, sf_small):
     n = 300
     got = FJ.collect_stream_to_archive(spark, sf_small, n=n).collect()
-    decisions = FD.bounded_collect(spark, sf_small, n).where("kept").collect()
+    decisions = FJ.bounded_collect(spark, sf_small, n).where("kept").collect()
     kept = {r["batch_id"] for r in decisions}
     assert {r["batch_id"] for r in got} == kept
     assert len(got) == sum(r["rows"] for r in decisions)
@@ -148,7 +148,7 @@ def test_micro_batch_apply_covers_every_row(spark, sf_small):
 
 def test_archive_row_count_stream_equals_batch_form(spark, sf_small):
     from quillspark.plans import archive as A
-    assert_same_rows(FJ.archive_row_count_stream(spark, sf_small), A.ARCHIVE_ROW_COUNT_SQL, sf_small)
+    assert_same_rows(A.archive_row_count(spark, sf_small, "stream"), A.ARCHIVE_ROW_COUNT_SQL, sf_small)
 
 
 def test_collect_resumes_without_recounting(spark, sf_small, scratch):
@@ -156,11 +156,11 @@ def test_collect_resumes_without_recounting(spark, sf_small, scratch):
     feed = read_table(spark, sf_small, FEED_POSTS)
     source = f"{scratch}/feed"
     cut = feed.agg(F.percentile_approx("batch_id", 0.1)).first()[0]
-    land_in_order(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    land(feed.where(F.col("batch_id") <= cut), source)
     FJ.collect_stream_to_archive(spark, sf_small, n=n, source_path=source, out=f"{scratch}/out")
-    land_in_order(feed.where(F.col("batch_id") > cut), source, groups=3)
+    land(feed.where(F.col("batch_id") > cut), source)
     resumed = FJ.collect_stream_to_archive(spark, sf_small, n=n, source_path=source, out=f"{scratch}/out")
-    kept = {r["batch_id"]: r["rows"] for r in FD.bounded_collect(spark, sf_small, n).where("kept").collect()}
+    kept = {r["batch_id"]: r["rows"] for r in FJ.bounded_collect(spark, sf_small, n).where("kept").collect()}
     got = {}
     for r in resumed.collect():
         got[r["batch_id"]] = got.get(r["batch_id"], 0) + 1
@@ -172,9 +172,9 @@ def test_windowed_counts_resume_from_open_windows(spark, sf_small, scratch):
     feed = read_table(spark, sf_small, FEED_POSTS)
     source = f"{scratch}/feed"
     cut = feed.agg(F.percentile_approx("batch_id", 0.4)).first()[0]
-    land_in_order(feed.where(F.col("batch_id") <= cut), source, groups=2)
+    land(feed.where(F.col("batch_id") <= cut), source)
     SJ.windowed_counts(read_feed_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt")
-    land_in_order(feed.where(F.col("batch_id") > cut), source, groups=3)
+    land(feed.where(F.col("batch_id") > cut), source)
     SJ.windowed_counts(read_feed_stream(spark, source), f"{scratch}/out", f"{scratch}/ckpt")
     result = SJ.read_window_counts(spark, f"{scratch}/out")
     assert_same_rows(result.select("window_start", "lang", "posts"), SJ.WINDOWED_LANGUAGE_COUNTS_SQL, sf_small)
