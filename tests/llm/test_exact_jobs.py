@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quillspark.llm import (license_scan, near_duplicates, neighbours, packing, piece_encoding, quality_rules,
                             secret_scan, sharding)
+from quillspark.llm.documents import read_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, blob string, score double, words string"
 LONG = "lorem ipsum dolor " * 4000
@@ -233,3 +234,37 @@ def test_empty_tables(docs, scratch, tokenizers):
             piece_encoding.encode_documents(none, os.path.join(tokenizers, piece_encoding.MODEL)),
             packing.pack_texts(none, tokenizers)]):
         assert frame.count() == 0, i
+
+
+def test_groups_equal_a_full_comparison(spark, sf_small):
+    """Every link of a plain comparison is found; texts that it keeps apart stay apart."""
+    texts = {r["doc_id"]: r["text"] for r in read_documents(spark, sf_small).collect()}
+    words = {i: re.split(r"[\x20\x09-\x0D]+", t.strip(" \t\n\v\f\r").translate({c: c + 32 for c in range(65, 91)})) for i, t in texts.items() if t and t.strip()}
+    runs = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, w in words.items()}
+    group = {i: {i} for i in runs}
+    ids = sorted(runs, key=lambda i: len(runs[i]))
+    for n, i in enumerate(ids):
+        for j in ids[n + 1:]:
+            if len(runs[i]) < 0.8 * len(runs[j]):
+                break
+            shared = len(runs[i] & runs[j])
+            if shared >= 0.8 * (len(runs[i]) + len(runs[j]) - shared) and group[i] is not group[j]:
+                group[i] |= group[j]
+                for k in group[j]:
+                    group[k] = group[i]
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.duplicate_groups(read_documents(spark, sf_small)).collect()}
+    assert {i: min(g) for i, g in group.items()} == {i: got[i] for i in group}
+
+
+def test_blocks_find_every_link_and_list_few():
+    dice = np.random.default_rng(6)
+    base = dice.integers(0, 10 ** 9, 60)
+    sets = [np.unique(np.concatenate([dice.choice(base, 54, replace=False), dice.integers(0, 10 ** 9, 6)])) for _ in range(90)]
+    share = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
+    label = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if share(sets[i], sets[j]) >= 0.8:
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    own, others = near_duplicates.spanning_links(sets, sets, np.arange(90))
+    assert own.tolist() == others.tolist() == label and len(set(label)) > 1
