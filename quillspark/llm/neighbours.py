@@ -22,7 +22,7 @@ from quillspark.session import fresh_dir, ship_package
 NEAREST = 20
 MOST_SAMPLED = 8_192    # vectors the partitions are learnt from
 PER_PARTITION = 6_000   # vectors a partition should hold, within the bounds below
-FEWEST, MOST = 1, 128
+FEWEST, MOST = 8, 128
 EDGES, ROUNDS, STEPS = 16, 8, 300
 COVERED = 0.97          # probability that the searched partitions hold a neighbour
 BLOCK = 16_384          # vectors or queries that one task compares at once
@@ -44,7 +44,7 @@ def neighbour_graph(vectors: np.ndarray, edges: int = EDGES) -> np.ndarray:
     for at in range(0, len(vectors), 1024):
         product = vectors[at:at + 1024] @ vectors.T
         product[np.arange(len(product)), np.arange(at, at + len(product))] = -np.inf
-        found.append(np.argpartition(-product, edges - 1, axis=1)[:, :edges])
+        found.append(np.argpartition(-product, edges - 1, axis=1)[:, :edges].copy())
     return np.concatenate(found)
 
 
@@ -111,11 +111,14 @@ def usable(vectors: DataFrame) -> DataFrame:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, fewest: int = FEWEST,
+            per_partition: int = PER_PARTITION) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` nearest found for every query, ties to smaller ids.
 
     Vectors that ``usable`` leaves out take no part.  Every query gets ``k``
-    rows, or all other vectors if there are fewer.
+    rows, or all other vectors if there are fewer.  There are at least ``fewest``
+    partitions (as far as the sample can tell so many apart); with one, every
+    vector is compared.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -126,7 +129,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame
     share = min(1.0, MOST_SAMPLED / max(1, total))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("vec_id")
     learnt = _matrix(sample.select("embedding").toArrow()["embedding"]) if total else np.zeros((0, 1))
-    parts = min(MOST, max(FEWEST, total // PER_PARTITION), max(1, len(learnt) // (2 * EDGES)))
+    parts = min(MOST, max(fewest, total // per_partition), max(1, len(learnt) // (2 * EDGES)))
     router = learn_router(learnt, parts)
 
     @F.arrow_udf("int")

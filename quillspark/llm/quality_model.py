@@ -91,8 +91,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     table = fresh_dir(spark, "quality-statistics")
     (docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(known), "doc_id")
      .select(_statistics(F.col("text")).alias("x"), "label", "weight", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).alias("fold"))
-     .coalesce(32).write.parquet(table))
-    rows = spark.read.parquet(table)
+     .write.parquet(table))
+    rows = spark.read.parquet(table).coalesce(32)  # a few numbers for each sampled text
     size = 5 + len(CLASSES)
     one = rows.select(*[f(F.get("x", F.lit(i))) for i in range(size) for f in (F.avg, F.stddev_pop)]).first()
     moments = np.array([v or 0.0 for v in one], float).reshape(size, 2)

@@ -216,7 +216,7 @@ def test_neighbours(spark):
         *[(400 + i, vectors[0]) for i in range(30)]]  # ties
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {}
-    for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0, fewest=1).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     good = {i: np.array(v) for i, v in rows if i < 300 or i >= 400}
     for query in (i for i in good if i % 20 == 0):

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quillspark.llm import neighbours, quality_model, toxicity
@@ -53,10 +54,12 @@ def test_odd_rows_get_a_score(spark, odd_dir, job):
     assert {r["score"] for r in job.score_documents(docs, labels.where("doc_id < 0")).collect()} == {0.5}
 
 
-def test_recall_of_learned_partitions(spark, sf_small):
+@pytest.mark.parametrize("partitions", [neighbours.FEWEST, 20])
+def test_recall_of_learned_partitions(spark, sf_small, partitions):
     large = os.path.join(os.path.dirname(sf_small), "sf0.1")
-    found = neighbours.embedding_neighbours(spark, large).toPandas().groupby("query_id").vec_id.agg(set)
-    table = read_corpus_table(spark, large, "embeddings").toPandas()
+    table = read_corpus_table(spark, large, "embeddings")
+    rows = neighbours.nearest(table, F.col("vec_id") % 20 == 0, fewest=partitions)
+    found, table = rows.toPandas().groupby("query_id").vec_id.agg(set), table.toPandas()
     vectors, hits = np.array(table.embedding.tolist(), float), []
     for i in np.flatnonzero(table.vec_id % 20 == 0):
         score = vectors @ vectors[i]
