@@ -19,6 +19,7 @@ from quillspark.sources.files import written_once
 from quillspark.sources.topics import TOPIC_SCHEMA
 from quillspark.streaming import feed_jobs, topic_jobs
 from quillspark.streaming.replay import land_in_waves
+from quillspark.streaming.runner import read_epochs
 from quillspark.streaming.topic_jobs import kv_records
 from tests.compare import duck_rows, land
 
@@ -152,3 +153,17 @@ def test_equal_centres_go_to_the_first(spark):
     rows = spark.createDataFrame([([0, 0, 2],), ([],), (None,), ([1],)], "b array<int>")
     model = CentreModel([[9.0, 9.0, 9.0], [2.0, 0.0, 1.0], [0.0, 1.0, 0.0], [2.0, 0.0, 1.0]], num_features=3)
     assert [(r["cluster"], r["distance"]) for r in assign(rows, "b", model).collect()] == [(1, 0.0), (2, 1.0), (2, 1.0), (2, 0.0)]
+
+
+def test_clean_topic_sends_each_payload_once_over_a_restart(spark, sf_tiny, scratch):
+    """Payloads are made up; the second run repeats one of the first."""
+    source = f"{scratch}/records"
+    runs = ([b'{"id":1,"user":{"id":7}}', b'{"id":1,"user":{"id":7}}', None, b'{"id":"x"}'],
+            [b'{"id":1,"user":{"id":7}}', b'{"id":1}', b"{"])
+    for n, values in enumerate(runs):
+        land(spark.createDataFrame([(None, v, "tweets", 0, 10 * n + i, None, 0) for i, v in enumerate(values)], TOPIC_SCHEMA), source)
+        sent = topic_jobs.clean_posts_topic(spark, sf_tiny, source_path=source, work=f"{scratch}/clean")
+    assert sorted(map(tuple, sent.collect()), key=str) == [
+        ("tweets-clean", "7", '{"id":1,"user":{"id":7}}'), ("tweets-clean", None, '{"id":1}')]
+    bad = read_epochs(spark, f"{scratch}/clean/quarantine").collect()
+    assert sorted(r["offset"] for r in bad) == [2, 3, 12]

@@ -26,6 +26,7 @@ SQL_CASES = [
     (SJ.kv_updates_stream_upsert, SJ.KV_UPDATES_STREAM_UPSERT_SQL),
     (TJ.count_topic_polls_resumable, TJ.COUNT_TOPIC_POLLS_SQL),
     (TJ.kv_topic_to_table, TJ.KV_TOPIC_TO_TABLE_SQL),
+    (TJ.clean_posts_topic, TJ.CLEAN_POSTS_TOPIC_SQL),
     (FJ.bounded_collect, FJ.BOUNDED_COLLECT_SQL),
 ]
 
