@@ -48,8 +48,9 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = S
     spread = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     scattered = (docs.select(packed(docs), shard_of(shards, seed).alias("shard"), spread.alias("spread"))
                  .withColumn("bucket", F.pmod("spread", count).cast("int")))
+    # As many partitions as buckets, so a task holds a few of them whatever the corpus's size.
     # Sorted first, so that the same seed gives the same order whatever arrives first.
-    mixed = (scattered.groupBy("shard", "bucket")
+    mixed = (scattered.repartition(max(1, sum(buckets.values())), "shard", "bucket").groupBy("shard", "bucket")
              .agg(F.sort_array(F.collect_list(F.struct("spread", "doc"))).alias("rows"))
              .select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "row")))
     rows = mixed.select("bucket", "place", "row.doc", "shard")
