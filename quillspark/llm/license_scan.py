@@ -5,7 +5,8 @@ k-grams.  A join on the grams' hashes gives (document position, template
 position) hits; hits of one passage share the difference of the two, the
 diagonal.  Votes are counted per diagonal, diagonals that lie close together
 (words were added or dropped in between) are merged, and a merged span counts
-if it covers enough of the template.
+if it covers enough of the template.  Licences borrow sentences from each other,
+so where passages of two licences overlap, the better covered one counts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.llm.documents import read_documents, text_or_empty
+from quillspark.session import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -34,21 +36,53 @@ PHRASES = (
     Template("cc-by", "cc by", True),
     Template("mit", "mit license", True),
 )
-# Sentences by which licence notices are recognised when their name is missing.
-NOTICES = (
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
-             "software and associated documentation files", False),
-    Template("apache", "unless required by applicable law or agreed to in writing software distributed "
-             "under the license is distributed on an as is basis", False),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms "
-             "of the gnu general public license", False),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are "
-             "permitted provided that the following conditions are met", False),
-)
+# Passages by which licence texts and notices are recognised when their name is missing.
+PASSAGES = {
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE "
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+        "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."),
+    "apache": (
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+        "irrevocable copyright license"),
+    "gpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License"),
+    "lgpl": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License",
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License"),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+}
+NOTICES = tuple(Template(label, text, False) for label, texts in PASSAGES.items() for text in texts)
 TEMPLATES = PHRASES + NOTICES
 PHRASE_GRAM, NOTICE_GRAM = 2, 5
 DRIFT = 4          # diagonals this close belong to one passage
 LEAST_COVER = 0.6  # share of a notice's grams that must be found
+STRETCH = 64       # words; overlapping passages are looked for within stretches of this length
 
 
 def words(text: Column) -> Column:
@@ -74,6 +108,21 @@ def template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> Data
             .select("template", "label", "phrase", "n", F.col("g.at").alias("place"), "g.k", "g.gram"))
 
 
+def best_covered(spans: DataFrame) -> DataFrame:
+    """``spans`` without the notices that overlap a better covered notice of another licence."""
+    # Few passages share a stretch, however long a text is.
+    stretch = F.explode(F.sequence(F.floor(F.col("first") / STRETCH), F.floor(F.col("last") / STRETCH)))
+    notices = spans.where(~F.col("phrase")).withColumn("stretch", stretch)
+    a, b = notices.alias("a"), notices.alias("b")
+    beaten = a.join(b, (F.col("a.digest") == F.col("b.digest")) & (F.col("a.stretch") == F.col("b.stretch"))
+                    & F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
+                    & (F.col("a.first") <= F.col("b.last")) & (F.col("b.first") <= F.col("a.last"))
+                    & (F.col("a.cover") < F.col("b.cover"))).select("a.doc_id", "a.digest", "a.template", "a.first").distinct()
+    s, x = spans.alias("s"), beaten.alias("x")
+    return s.join(x, F.col("s.doc_id").eqNullSafe(F.col("x.doc_id")) & (F.col("s.digest") == F.col("x.digest"))
+                  & (F.col("s.template") == F.col("x.template")) & (F.col("s.first") == F.col("x.first")), "left_anti")
+
+
 def license_spans(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """Verified passages: doc_id, digest (of the text), template, label, phrase, first, last, cover.
 
@@ -100,10 +149,11 @@ def license_spans(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     cover = F.least(F.lit(1.0), F.col("votes") / F.col("n"))
     # Drift and repeats can add votes but not length: a span must also fit its template.
     fits = F.col("last") - F.col("first") < 2 * (F.col("n") + F.col("k"))
-    return (merged.withColumn("cover", cover)
-            .where(F.when(F.col("phrase"), F.col("votes") == F.col("n"))
-                   .otherwise((F.col("cover") >= LEAST_COVER) & fits))
-            .select("doc_id", "digest", "template", "label", "phrase", "first", "last", "cover"))
+    spans = (merged.withColumn("cover", cover)
+             .where(F.when(F.col("phrase"), F.col("votes") == F.col("n"))
+                    .otherwise((F.col("cover") >= LEAST_COVER) & fits))
+             .select("doc_id", "digest", "template", "label", "phrase", "first", "last", "cover"))
+    return best_covered(stored(spans, "license-spans"))   # used several times, and small
 
 
 def scan_documents(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:

@@ -109,6 +109,17 @@ def test_quality_measures(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_licences_that_share_sentences_are_told_apart(spark):
+    """Long texts are filled with made-up words; a null id is an id too."""
+    filler = " ".join(f"word{i}" for i in range(500))
+    cases = [(i, label, f"{filler} {' '.join(texts)} {filler}") for i, (label, texts) in enumerate(license_scan.PASSAGES.items())]
+    cases += [(None, "lgpl", license_scan.PASSAGES["lgpl"][0].replace("library", "program")),
+              (100, "gpl,lgpl", license_scan.PASSAGES["lgpl"][0] + license_scan.PASSAGES["gpl"][0]), (101, "", filler)]
+    docs = spark.createDataFrame([(i, text) for i, _, text in cases], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_documents(docs).collect()}
+    assert got == {i: label for i, label, _ in cases}
+
+
 def test_shards(docs, scratch):
     rows = by_text(sharding.shard_documents(docs, f"{scratch}/shards", 4), docs)
     slots = {}
