@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,31 +12,56 @@ from quillspark.plans.archive import parsed_archive
 from quillspark.session import fresh_dir, stored
 
 FOLLOW = 0.85   # the share of its influence that an author passes on
+ROUNDS = 12     # that are combined at once
 
 
 def passed_influence(endorsements: DataFrame, path: str, precision: float) -> DataFrame:
     """user_id and what reaches it when every author starts with 1 and passes FOLLOW of all it gets.
 
     ``endorsements`` (author, user_id, share) says which part of an author's
-    influence goes to whom.  Each round moves what arrived in the round before
-    and is written to ``path``; rounds end once less than ``precision`` moves,
-    which is looked at every fifth round.
+    influence goes to whom.  A round moves what arrived in the round before.  Adding
+    up all rounds takes over a hundred, so after every ROUNDS of them the weighted sum
+    that solves the equations best is taken (the minimal-residual method), and the
+    next rounds start from what it leaves unsolved.  They end once the error, over
+    all authors, is less than ``precision``.  All rounds are written below ``path``.
     """
     spark = endorsements.sparkSession
-    moving = endorsements.groupBy("user_id").agg((FOLLOW * F.sum("share")).alias("got"))
-    step = 0
+    left = endorsements.groupBy("user_id").agg((FOLLOW * F.sum("share")).alias("got"))
+    part = 0
     while True:
-        moving.write.parquet(f"{path}/round={step}")
-        moving = spark.read.schema("user_id bigint, got double").parquet(f"{path}/round={step}")
-        if step % 5 == 0 and (moving.agg(F.sum("got")).first()[0] or 0.0) < precision:
+        moved, solved = f"{path}/moved/part={part}", f"{path}/solved/part={part}"
+        for step in range(ROUNDS + 1):
+            left.write.parquet(f"{moved}/round={step}")
+            before = spark.read.schema("user_id bigint, got double").parquet(f"{moved}/round={step}")
+            left = (before.withColumnRenamed("user_id", "author").join(endorsements, "author")
+                    .groupBy("user_id").agg((FOLLOW * F.sum(F.col("got") * F.col("share"))).alias("got")))
+        rounds = spark.read.schema("user_id bigint, got double, round int").parquet(moved)
+        weights = best_weights(rounds)
+        # The first round less what the weighted rounds explain of it.
+        unsolved = [float(i == 0) - w + v for i, (w, v) in enumerate(zip([*weights, 0.0], [0.0, *weights]))]
+        weighted = lambda by: F.sum(F.col("got") * F.element_at(F.lit(by), F.col("round") + 1))
+        rounds.groupBy("user_id").agg(weighted([*weights, 0.0]).alias("got"), weighted(unsolved).alias("left")).write.parquet(solved)
+        done = spark.read.schema("user_id bigint, got double, left double").parquet(solved)
+        if (done.agg(F.sum(F.abs("left"))).first()[0] or 0.0) < precision * (1 - FOLLOW):
             break
-        moving = (moving.withColumnRenamed("user_id", "author").join(endorsements, "author")
-                  .groupBy("user_id").agg((FOLLOW * F.sum(F.col("got") * F.col("share"))).alias("got")))
-        step += 1
-    return spark.read.schema("user_id bigint, got double").parquet(path).groupBy("user_id").agg(
+        left = done.select("user_id", F.col("left").alias("got"))
+        part += 1
+    return spark.read.schema("user_id bigint, got double").parquet(f"{path}/solved").groupBy("user_id").agg(
         F.sum("got").alias("got"))
 
 
+def best_weights(rounds: DataFrame) -> list[float]:
+    """Weights of all ``rounds`` but the last whose sum solves the equations best, by least squares."""
+    moved = [f"m{i}" for i in range(ROUNDS + 1)]
+    wide = rounds.groupBy("user_id").agg(*[F.sum(F.when(F.col("round") == i, F.col("got")).otherwise(0.0)).alias(m)
+                                           for i, m in enumerate(moved)])
+    products = wide.agg(*[F.sum(F.col(a) * F.col(b)) for a in moved for b in moved]).first()
+    products = np.array([p or 0.0 for p in products]).reshape(len(moved), -1)
+    # Round i solves for what it moved less what that moves on, which is round i + 1.
+    steps = np.eye(len(moved), ROUNDS) - np.eye(len(moved), ROUNDS, -1)
+    return np.linalg.lstsq(steps.T @ products @ steps, steps.T @ products[0], rcond=1e-14)[0].tolist()
+
+
 def influence(seen: DataFrame, precision: float = 1e-7) -> DataFrame:
     """Influence of every author in ``seen`` (user_id, retweeted or null; all rows different).
 
