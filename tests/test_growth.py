@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from quillspark.sources.archive import read_archive_text, write_archive_text
+from quillspark.streaming import feed_jobs
 
 
 def files_below(path: str) -> list[str]:
@@ -18,3 +19,12 @@ def test_archive_text_makes_one_file_for_each_name(spark, scratch):
     assert len(files_below(f"{scratch}/text")) <= len(names) + 3   # a cut between tasks may split a name
     assert not [name for name in files_below(f"{scratch}/text") if not name.startswith("part-")]
     assert sorted(map(tuple, read_archive_text(spark, f"{scratch}/text").collect())) == sorted(rows)
+
+
+def test_feed_archive_makes_one_file_for_each_batch(spark, scratch):
+    lines = [(i // 2, f'{{"id":{i}}}') for i in range(40)]
+    for _ in range(2):   # the second time as after a restart
+        feed_jobs.write_archive_batches(spark.createDataFrame(lines, "batch_id long, line string"), f"{scratch}/feed", 0)
+    assert len(files_below(f"{scratch}/feed")) == 20
+    got = feed_jobs.read_archive_batches(spark, f"{scratch}/feed").collect()
+    assert sorted((r["batch_id"], r["line"]) for r in got) == sorted(lines)
