@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from quillspark.plans import features
 from quillspark.sources.archive import read_archive_text, write_archive_text
 from quillspark.streaming import feed_jobs
 
@@ -28,3 +31,11 @@ def test_feed_archive_makes_one_file_for_each_batch(spark, scratch):
     assert len(files_below(f"{scratch}/feed")) == 20
     got = feed_jobs.read_archive_batches(spark, f"{scratch}/feed").collect()
     assert sorted((r["batch_id"], r["line"]) for r in got) == sorted(lines)
+
+
+@pytest.mark.parametrize("job", [features.top_char_bigrams, features.bucket_document_frequency,
+                                 features.cluster_bucket_profile])
+def test_terms_are_not_grouped_by_post(spark, sf_tiny, capsys, job):
+    job(spark, sf_tiny).explain()
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(key=[id#" in line or "Aggregate(keys=[id#" in line]
+    assert grouped and all("," not in line.split("keys=[" if "keys=[" in line else "key=[")[1].split("]")[0] for line in grouped)
