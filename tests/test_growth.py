@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
-from quillspark.plans import features
+from quillspark.operators import clustering as KM
+from quillspark.operators.model import CentreModel
+from quillspark.plans import clustering, features
+from quillspark.session import shared_root
 from quillspark.sources.archive import read_archive_text, write_archive_text
 from quillspark.streaming import feed_jobs
 
@@ -33,9 +38,38 @@ def test_feed_archive_makes_one_file_for_each_batch(spark, scratch):
     assert sorted((r["batch_id"], r["line"]) for r in got) == sorted(lines)
 
 
+def test_rounds_keep_nothing_for_each_vector(spark, monkeypatch):
+    vectors = spark.createDataFrame([([0, 0, 1],), ([0, 0],), ([2, 2, 2],), ([2, 2],), ([],)], "buckets array<int>")
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("vectors were kept in a second form"))
+    last, rounds = KM.iterate_from(vectors, "buckets", CentreModel([[1.0, 0, 0], [0, 0, 1.0], [9.0, 9, 9]], num_features=3))
+    assert (last.posts, rounds) == ([3, 2, 0], 2)
+    assert np.allclose(last.model.centres, [[4 / 3, 1 / 3, 0], [0, 0, 2.5], [9, 9, 9]])
+    assert np.allclose(last.cost, [10 / 3, 0.5, 0])
+
+
+def test_one_step_writes_no_vectors(spark, sf_tiny):
+    before = set(os.listdir(shared_root(spark)))
+    clustering.kmeans_one_step(spark, sf_tiny).collect()
+    assert set(os.listdir(shared_root(spark))) == before
+
+
 @pytest.mark.parametrize("job", [features.top_char_bigrams, features.bucket_document_frequency,
                                  features.cluster_bucket_profile])
 def test_terms_are_not_grouped_by_post(spark, sf_tiny, capsys, job):
     job(spark, sf_tiny).explain()
     grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(key=[id#" in line or "Aggregate(keys=[id#" in line]
     assert grouped and all("," not in line.split("keys=[" if "keys=[" in line else "key=[")[1].split("]")[0] for line in grouped)
+
+
+def test_training_deals_vectors_to_bounded_tasks(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, data):
+        raise Seen(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(KM, "TASK_VECTORS", 10, raising=False)
+    monkeypatch.setattr(KM.KMeans, "fit", fit)
+    vectors = spark.range(100).selectExpr("array(int(id % 3)) buckets").coalesce(1)
+    with pytest.raises(Seen, match="10"):
+        KM.train_kmeans(vectors, "buckets", 2, 5, 42, 3)
