@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from quillspark import tables
 from quillspark.operators import clustering as KM
 from quillspark.operators.model import CentreModel
 from quillspark.plans import clustering, features
@@ -61,6 +62,11 @@ def test_terms_are_not_grouped_by_post(spark, sf_tiny, capsys, job):
     assert grouped and all("," not in line.split("keys=[" if "keys=[" in line else "key=[")[1].split("]")[0] for line in grouped)
 
 
+def test_large_tables_are_read_in_more_tasks(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 4096, raising=False)
+    assert tables.read_table(spark, sf_tiny, tables.ARCHIVE_LINES).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
 def test_training_deals_vectors_to_bounded_tasks(spark, monkeypatch):
     class Seen(Exception):
         pass
