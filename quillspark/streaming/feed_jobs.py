@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.json import row_to_json, struct_to_json
@@ -68,17 +68,25 @@ def post_text_stream(spark: SparkSession, data_dir: str, source_path: str | None
 def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10,
                          source_path: str | None = None,
                          work: str | None = None) -> DataFrame:
-    """Up to n rows of every feed batch by id; shown per micro-batch and kept."""
+    """Up to n rows of every feed batch by id; shown per micro-batch and kept.
+
+    With this module's log level at INFO or below, the tasks print the rows to
+    their executors' logs.
+    """
     work = work or fresh_dir(spark, "feed-preview")
 
+    def show(rows: Iterator[Row]) -> None:
+        for row in rows:
+            print(f"batch {row['batch_id']} #{row['rank']}: {row['text']}", flush=True)
+
     def preview(batch: DataFrame, epoch: int) -> None:
         shown = top_per_group(batch, ["batch_id"], batch_row_order(), n).select(
             "batch_id", "rank", "id", "text")
         write_epoch(shown, f"{work}/preview", epoch)
-        # Row by row from storage: every feed batch shows its rows, however many there are.
-        kept = spark.read.parquet(f"{work}/preview/epoch={epoch}").orderBy("batch_id", "rank")
-        for row in kept.toLocalIterator():
-            log.info("batch %s #%s: %s", row["batch_id"], row["rank"], row["text"])
+        # Every feed batch shows its rows, however many there are, so none pass through the driver.
+        if log.isEnabledFor(logging.INFO):
+            kept = spark.read.parquet(f"{work}/preview/epoch={epoch}").orderBy("batch_id", "rank")
+            kept.foreachPartition(show)
 
     for stream in feed_streams(spark, data_dir, source_path):
         run_to_end(stream.writeStream.foreachBatch(preview), f"{work}/_checkpoint")

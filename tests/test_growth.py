@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 import numpy as np
@@ -79,3 +80,11 @@ def test_training_deals_vectors_to_bounded_tasks(spark, monkeypatch):
     vectors = spark.range(100).selectExpr("array(int(id % 3)) buckets").coalesce(1)
     with pytest.raises(Seen, match="10"):
         KM.train_kmeans(vectors, "buckets", 2, 5, 42, 3)
+
+
+def test_preview_sends_no_rows_to_the_driver(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(DataFrame, "toLocalIterator", lambda *_, **__: pytest.fail("rows were fetched"))
+    monkeypatch.setattr(feed_jobs.log, "level", logging.INFO)
+    feed_jobs.log.manager._clear_cache()
+    shown = feed_jobs.stream_batch_preview(spark, sf_tiny)
+    assert shown.count() > 0
