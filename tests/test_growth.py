@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quillspark import tables
 from quillspark.operators import clustering as KM
@@ -68,6 +69,15 @@ def test_large_tables_are_read_in_more_tasks(spark, sf_tiny, monkeypatch):
     assert tables.read_table(spark, sf_tiny, tables.ARCHIVE_LINES).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
 
 
+def test_tables_that_compress_well_are_dealt_by_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100, raising=False)
+    lines = spark.range(5000).selectExpr("'a' file_name", "id line_no", "repeat('x', 500) value").coalesce(1)
+    lines.write.parquet(f"{scratch}/archive_lines.parquet")
+    read = tables.read_table(spark, scratch, tables.ARCHIVE_LINES)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 110
+
+
 def test_training_deals_vectors_to_bounded_tasks(spark, monkeypatch):
     class Seen(Exception):
         pass
