@@ -7,6 +7,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,14 @@ def test_tables_that_compress_well_are_dealt_by_rows(spark, scratch, monkeypatch
     assert sum(sizes) == 5000 and max(sizes) <= 110
 
 
+def test_training_vectors_need_no_string_for_each_bigram(spark, monkeypatch):
+    monkeypatch.setattr(CountVectorizerModel, "transform", lambda *_: pytest.fail("buckets were made strings"))
+    rows = [([0, 0, 2],), ([],), ([1],), ([2, 2, 2],)]
+    made = KM.ml_vectors(spark.createDataFrame(rows, "buckets array<int>").coalesce(1), "buckets", 3).collect()
+    assert [r["features"] for r in made] == [SparseVector(3, {0: 2.0, 2: 1.0}), SparseVector(3, {}),
+                                             SparseVector(3, {1: 1.0}), SparseVector(3, {2: 3.0})]
+
+
 def test_training_deals_vectors_to_bounded_tasks(spark, monkeypatch):
     class Seen(Exception):
         pass
