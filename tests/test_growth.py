@@ -80,6 +80,18 @@ def test_tables_that_compress_well_are_dealt_by_rows(spark, scratch, monkeypatch
     assert sum(sizes) == 5000 and max(sizes) <= 110
 
 
+def test_dealing_a_table_out_holds_no_rows_back(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    lines = spark.range(5000).selectExpr("'a' file_name", "id line_no", "repeat('x', 500) value").coalesce(1)
+    lines.write.parquet(f"{scratch}/archive_lines.parquet")
+    read = tables.read_table(spark, scratch, tables.ARCHIVE_LINES)
+    read.explain()
+    assert "RoundRobinPartitioning" not in capsys.readouterr().out   # it sorts all rows of a task
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == [25] * 200   # a shuffle to more tasks sorts them too
+    assert read.columns == lines.columns and sorted(read.collect()) == sorted(lines.collect())
+
+
 def test_training_vectors_need_no_string_for_each_bigram(spark, monkeypatch):
     monkeypatch.setattr(CountVectorizerModel, "transform", lambda *_: pytest.fail("buckets were made strings"))
     rows = [([0, 0, 2],), ([],), ([1],), ([2, 2, 2],)]
