@@ -81,3 +81,21 @@ def test_top_char_bigrams_match_brute_force(spark, sf_small):
     got = FT.top_char_bigrams(spark, sf_small).orderBy("rank").collect()
     assert [r["term"] for r in got] == order
     assert all(r["occurrences"] == occ[r["term"]] and r["posts"] == seen[r["term"]] for r in got)
+
+
+def test_terms_of_odd_posts_are_counted_once_per_post(spark, scratch):
+    # Made-up archive lines: a repeated id, a repeated text, texts of no, one and many characters, a null and a missing text.
+    values = ['{"id":1,"text":"ababab"}', '{"id":1,"text":"zz"}', '{"id":2,"text":"ababab"}', '{"id":3,"text":""}',
+              '{"id":4,"text":"a"}', '{"id":5,"text":null}', '{"id":6}', '{"id":null,"text":"ab"}', '{"id":7,"text":"b😀b😀"}', "", "{"]
+    rows = [("f", i, value, 0) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string, batch_id long").write.parquet(f"{scratch}/archive_lines.parquet")
+    terms = {"ab": (6, 2), "ba": (4, 2), "b😀": (2, 1), "a": (1, 1), "😀b": (1, 1)}
+    got = FT.top_char_bigrams(spark, scratch).orderBy("rank").collect()
+    assert [(r["term"], r["occurrences"], r["posts"]) for r in got] == [(term, *n) for term, n in terms.items()]
+    buckets = {r["bucket"]: (r["terms"], r["posts"]) for r in FT.bucket_document_frequency(spark, scratch).collect()}
+    assert buckets == {brute.bucket(term): n for term, n in terms.items()}
+
+
+def test_terms_are_counted_without_a_function_call_per_term(spark, sf_tiny):
+    plan = FT.top_char_bigrams(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "array_distinct" in plan and "lambdafunction" not in plan
