Sort bucket arrays with the built-in order

Symptom: bucket_document_frequency spent most of its CPU time counting buckets, not reading posts.
Evidence: on 300,000 archive lines the counting stage took 25 JVM CPU seconds. array_sort calls an interpreted comparison function for every pair of buckets it compares.
Fix: bucket_array sorts with sort_array, which compares natively. Buckets are never null, so the order is the same. Every job that scores or trains on texts builds its vectors this way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 525 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3172 -> 2232 s, shuffle 5.71 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 69 -> 30 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 698 -> 530 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -28,7 +28,8 @@ def bucket_array(text: Column, num_features: int = NUM_FEATURES,
                  unit: str = CODE_POINT) -> Column:
     """Ascending buckets of a text's bigrams, repeats kept (the count vector)."""
     buckets = F.transform(bigrams(text, unit), lambda t: term_bucket(t, num_features))
-    return F.array_sort(buckets)
+    # array_sort would call an interpreted comparison for every pair.
+    return F.sort_array(buckets)
 
 
 def squared_norm(buckets: Column) -> Column:

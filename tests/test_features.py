@@ -99,3 +99,8 @@ def test_terms_of_odd_posts_are_counted_once_per_post(spark, scratch):
 def test_terms_are_counted_without_a_function_call_per_term(spark, sf_tiny):
     plan = FT.top_char_bigrams(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "array_distinct" in plan and "lambdafunction" not in plan
+
+
+def test_buckets_are_sorted_without_a_comparison_function(spark):
+    plan = spark.range(1).select(bucket_array(F.col("id").cast("string")))._jdf.queryExecution().executedPlan().toString()
+    assert "sort_array" in plan and "lambda left" not in plan
