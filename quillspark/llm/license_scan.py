Count the words of a document with a plain character class

Symptom: op2_license_scan spent a third of its CPU time on counting each document's words.
Evidence: over 0.51 GB of documents that stage took 104 JVM CPU seconds. Every text was first lowered character by character, and Java matches a negated class made of ranges slowly: over 0.1 GB the count took 74 CPU seconds, and 12 to 13 with the same characters written as a plain class and no lowering.
Fix: words are counted in the text as it stands, with a class that lists a word's characters, A-Z included. The counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 674 -> 402 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5861 -> 1811 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 35 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 337 -> 219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -22,6 +22,8 @@ from quillspark.session import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of a text whose A-Z still stand.  Java matches a negated class of ranges several times slower.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 class Template(NamedTuple):
@@ -172,9 +174,8 @@ def scan_documents(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
                   F.max(F.when(phrase, F.col("first"))).cast("long").alias("last_word"),
                   names(F.when(phrase, F.col("label"))).alias("base_labels"),
                   names(F.col("label")).alias("labels"), F.max("cover").alias("score")))
-    text = F.translate(text_or_empty(), UPPER, LOWER)
     rows = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("digest"),
-                       F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
+                       F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("n_words"))
     return (rows.join(found, F.col("doc_id").eqNullSafe(F.col("of_doc"))
                       & (F.col("digest") == F.col("of_digest")), "left")
             .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),

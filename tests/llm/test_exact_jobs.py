@@ -88,6 +88,17 @@ def test_licenses(docs):
         assert row["last_word"] == max((i for i, _ in at), default=None)
 
 
+def test_every_character_counts_as_word_or_gap(spark):
+    """Made-up texts: every ASCII character and the limits of the longer ones, each between two digits."""
+    characters = [*map(chr, range(128)), "\x80", "\uD7FF", "\uE000", "\uFFFF", "\U00010000", "\U0010FFFF"]
+    frame = spark.createDataFrame([(i, f"0{c}0") for i, c in enumerate(characters)], "doc_id long, text string")
+    found = license_scan.scan_documents(frame)
+    assert {characters[r["doc_id"]]: r["n_words"] for r in found.collect()} == {
+        c: 1 if c > "\x7F" or c.isalnum() else 2 for c in characters}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert license_scan.WORD in plan and "translate" not in plan
+
+
 def test_notice_with_changed_words_is_found(spark):
     notice = license_scan.NOTICES[0].text.replace("obtaining a copy", "who is obtaining one copy")
     frame = spark.createDataFrame([(1, f"Code. {notice.upper()} end")], "doc_id long, text string")
