@@ -12,6 +12,8 @@ so where passages of two licences overlap, the better covered one counts.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -92,8 +94,15 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), lambda w: w != "")
 
 
-def _grams(column: str, k: int) -> Column:
+def template_words(template: Template) -> list[str]:
+    return re.sub(BETWEEN_WORDS, " ", template.text.lower()).split()
+
+
+def _grams(column: str, k: int, known: set[str] | None = None) -> Column:
+    """Place and hash of every run of ``k`` words; with ``known``, of the runs that hold no other words."""
     starts = F.when(F.size(column) >= k, F.sequence(F.lit(0), F.size(column) - k))
+    if known is not None:
+        starts = F.filter(starts, lambda i: reduce(and_, [F.get(column, i + j).isin(known) for j in range(k)]))
     return F.coalesce(F.transform(starts, lambda i: F.struct(
         i.alias("at"), F.lit(k).alias("k"),
         F.xxhash64(*[F.get(column, i + j) for j in range(k)]).alias("gram"))), F.array())
@@ -101,8 +110,7 @@ def _grams(column: str, k: int) -> Column:
 
 def template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
     """template, label, phrase, n (grams in the template), place, k, gram."""
-    rows = [(i, t.label, t.phrase, re.sub(BETWEEN_WORDS, " ", t.text.lower()).split())
-            for i, t in enumerate(templates)]
+    rows = [(i, t.label, t.phrase, template_words(t)) for i, t in enumerate(templates)]
     frame = spark.createDataFrame(rows, "template int, label string, phrase boolean, words array<string>")
     grams = F.when(F.col("phrase"), _grams("words", PHRASE_GRAM)).otherwise(_grams("words", NOTICE_GRAM))
     return (frame.withColumn("g", grams).withColumn("n", F.size("g"))
@@ -131,10 +139,12 @@ def license_spans(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     ``first`` and ``last`` are word positions.  Rows that repeat in ``docs``
     give one set of passages.
     """
+    # A run with a word that no template has cannot match, so it is not hashed.
+    in_phrases, in_notices = ({w for t in templates if t.phrase == phrase for w in template_words(t)} for phrase in (True, False))
     grams = (docs.select("doc_id", text_or_empty().alias("text"))
              .select("doc_id", F.xxhash64("text").alias("digest"), words(F.col("text")).alias("words"))
              .select("doc_id", "digest", F.explode(F.concat(
-                 _grams("words", PHRASE_GRAM), _grams("words", NOTICE_GRAM))).alias("g"))
+                 _grams("words", PHRASE_GRAM, in_phrases), _grams("words", NOTICE_GRAM, in_notices))).alias("g"))
              .select("doc_id", "digest", "g.at", "g.k", "g.gram"))
     # The templates are a fixed list given by the caller, so this side is small.
     hits = grams.join(F.broadcast(template_grams(docs.sparkSession, templates)), ["k", "gram"])

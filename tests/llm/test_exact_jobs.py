@@ -99,6 +99,22 @@ def test_every_character_counts_as_word_or_gap(spark):
     assert license_scan.WORD in plan and "translate" not in plan
 
 
+def test_only_runs_of_template_words_are_hashed(spark):
+    """Made-up words; short and missing word lists have no runs."""
+    frame = spark.createDataFrame([(["a", "mit", "license", "mit", "b", "license"],), (["mit"],), ([],), (None,)], "words array<string>")
+    runs = [license_scan._grams("words", 2, known) for known in (None, {"mit", "license"}, set())]
+    every, some, none = zip(*frame.select(*runs).collect())
+    assert [[g["at"] for g in found] for found in some] == [[1, 2], [], [], []]
+    assert some[0] == every[0][1:3] and not any(none)
+
+
+@pytest.mark.parametrize("templates", [license_scan.PHRASES, license_scan.NOTICES])
+def test_one_kind_of_template_is_enough(spark, templates):
+    frame = spark.createDataFrame([(1, f"mit license. {license_scan.NOTICES[0].text}")], "doc_id long, text string")
+    row = license_scan.scan_documents(frame, templates).first()
+    assert (row["labels"], row["n_base"]) == ("mit", int(templates is license_scan.PHRASES))
+
+
 def test_notice_with_changed_words_is_found(spark):
     notice = license_scan.NOTICES[0].text.replace("obtaining a copy", "who is obtaining one copy")
     frame = spark.createDataFrame([(1, f"Code. {notice.upper()} end")], "doc_id long, text string")
